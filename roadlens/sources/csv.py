@@ -15,6 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Null marker given to the CSV reader.  The parser reports an unquoted empty
+# field as this marker, which Spark turns into NULL, while a quoted empty
+# field keeps the empty-text value.  It is a control character that does not
+# occur in the text of an extract.
+UNQUOTED_EMPTY_MARKER = "\u0000"
+
 
 def read_delimited(
     spark: SparkSession,
@@ -38,7 +44,7 @@ def read_delimited(
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", escape)
-        .option("nullValue", "")
+        .option("nullValue", UNQUOTED_EMPTY_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -54,12 +60,12 @@ def write_delimited(
     path: str,
     sep: str = ",",
     header: bool = True,
-    quote_all: bool = False,
 ) -> None:
     """Write ``df`` as delimited text that :func:`read_delimited` reads back unchanged.
 
-    NULL becomes an empty field, empty text becomes ``""``, blanks are kept and
-    inner quotes are doubled.  Each task writes its own part file, so the
+    NULL becomes an empty field, empty text becomes ``""``, blanks are kept,
+    fields holding the delimiter or a quote are quoted and inner quotes are
+    doubled.  Each task writes its own part file, so the
     write scales with the data; the folder is replaced.
     """
     (
@@ -68,8 +74,7 @@ def write_delimited(
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", quote_all)
-        .option("nullValue", None)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
