@@ -3,6 +3,8 @@
 All are JVM-side built-ins, so they stay inside whole-stage code generation.
 Numbers read out of text use ``try_cast``: a label with no digits yields NULL
 instead of raising a cast error, whatever ``spark.sql.ansi.enabled`` says.
+Casts are only applied to text already known to be digits, because a failed
+``try_cast`` is expensive.
 """
 
 from __future__ import annotations
@@ -21,8 +23,14 @@ def contains_text(c: str | Column, text: str) -> Column:
 
 
 def first_digit_run(c: str | Column) -> Column:
-    """The first maximal run of ASCII digits as an int, NULL when there is none."""
-    return F.regexp_extract(_col(c), "[0-9]+", 0).try_cast("int")
+    """The first maximal run of ASCII digits as an int, NULL when there is none.
+
+    ``regexp_substr`` yields NULL for a label without digits, so the cast
+    only sees digit strings; casting the empty text a failed
+    ``regexp_extract`` returns would take Spark's slow error path once per
+    such row.
+    """
+    return F.regexp_substr(_col(c), F.lit("[0-9]+")).try_cast("int")
 
 
 def damage_level(c: str | Column) -> Column:

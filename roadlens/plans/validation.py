@@ -10,6 +10,14 @@ rows that break what the schemas imply, one result row per (table, rule):
   in two or more different rows (units and persons);
 * ``missing_unit``    -- rows with a complete unit key that no unit row has
   (persons, charges, endorsements, restrictions).
+
+Comparing whole rows exactly would mean shuffling every column of every
+row.  Instead each row is first reduced to a 64-bit hash of all its
+columns: equal rows have equal hashes, so a row whose hash occurs once
+repeats nothing, and a key whose rows carry two different hashes certainly
+has two different rows.  Only rows whose hash occurs more than once are
+then compared column by column, which keeps the counts exact while the
+wide shuffle is limited to possible copies.
 """
 
 from __future__ import annotations
@@ -30,6 +38,8 @@ IMPLIED_KEYS = {"crash_units": UNIT_KEY, "crash_persons": PERSON_KEY}
 # Tables whose rows point at a unit.
 UNIT_REFERENCING_TABLES = ["crash_persons", "crash_charges", "driver_endorsements", "driver_restrictions"]
 
+_HASH = "_row_hash"
+
 
 def _result(table: str, rule: str, counted: DataFrame, column: str) -> DataFrame:
     return counted.select(
@@ -39,34 +49,68 @@ def _result(table: str, rule: str, counted: DataFrame, column: str) -> DataFrame
     )
 
 
+def row_hash(df: DataFrame) -> F.Column:
+    """A 64-bit hash of all columns of a row; NULLs are marked so their position counts."""
+    parts = []
+    for name in df.columns:
+        parts.extend([F.col(name).isNull(), F.col(name)])
+    return F.xxhash64(*parts)
+
+
+def table_checks(table: str, df: DataFrame) -> list[DataFrame]:
+    """Null-id, repeat and (for keyed tables) key-conflict counts of one table.
+
+    One narrow aggregate per table, rows per (NULL-id flag, key, row hash),
+    feeds the null, repeat and key counts.  Every consumer reads the same
+    columns of it and tests NULL keys only above its own aggregate, so the
+    plans below stay identical and Spark shuffles the aggregate once and
+    reuses that exchange.  Only rows whose hash repeats are grouped by all
+    columns.
+    """
+    columns = df.columns
+    key = IMPLIED_KEYS.get(table, [])
+    hashed = df.select(*columns, row_hash(df).alias(_HASH))
+    narrow = hashed.groupBy(F.col("CRASH_ID").isNull().alias("_null_id"), *key, _HASH).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+
+    per_hash = narrow.groupBy(_HASH).agg(F.sum("_rows").alias("_rows"))
+    repeated_hashes = per_hash.where(F.col("_rows") >= 2).select(_HASH)
+    possible_copies = hashed.join(repeated_hashes, _HASH, "left_semi")
+    copy_groups = possible_copies.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+    null_ids = narrow.agg(F.sum(F.when(F.col("_null_id"), F.col("_rows"))).alias("_null_ids"))
+    copies = copy_groups.agg(F.sum(F.col("_copies") - 1).alias("_exact_repeats"))
+    checks = [
+        _result(table, "null_crash_id", null_ids, "_null_ids"),
+        _result(table, "repeated_row", copies, "_exact_repeats"),
+    ]
+    if key:
+        per_key = narrow.groupBy(*key).agg(
+            F.min(_HASH).alias("_lo"), F.max(_HASH).alias("_hi"), F.sum("_rows").alias("_rows")
+        )
+        copy_variants = (
+            copy_groups.where(key_not_null(*key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
+        )
+        different_rows = (F.col("_lo") != F.col("_hi")) | F.coalesce(F.col("_variants") >= 2, F.lit(False))
+        conflicting = F.when(key_not_null(*key), different_rows & (F.col("_rows") >= 2)).otherwise(False)
+        conflicts = (
+            per_key.join(copy_variants, key, "left").where(conflicting).agg(F.count(F.lit(1)).alias("_conflicts"))
+        )
+        checks.append(_result(table, "conflicting_key", conflicts, "_conflicts"))
+    return checks
+
+
 def crash_table_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, rule) with the number of offending rows or keys.
 
     ``tables`` maps table names to DataFrames (see
-    :meth:`roadlens.sources.extract.CrashExtract.by_name`).  Each table is
-    grouped once by all of its columns; the repeat and NULL-id counts and the
-    key-conflict count all read that one aggregate.
+    :meth:`roadlens.sources.extract.CrashExtract.by_name`).
     """
     results: list[DataFrame] = []
     units = tables["crash_units"]
     for table, df in tables.items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        summary = distinct_rows.agg(
-            F.sum(F.col("_copies") - 1).alias("_repeated"),
-            F.sum(F.when(F.col("CRASH_ID").isNull(), F.col("_copies"))).alias("_null_ids"),
-        )
-        results.append(_result(table, "null_crash_id", summary, "_null_ids"))
-        results.append(_result(table, "repeated_row", summary, "_repeated"))
-        if table in IMPLIED_KEYS:
-            key = IMPLIED_KEYS[table]
-            conflicts = (
-                distinct_rows.where(key_not_null(*key))
-                .groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("_variants"))
-                .where(F.col("_variants") >= 2)
-                .agg(F.count(F.lit(1)).alias("_conflicts"))
-            )
-            results.append(_result(table, "conflicting_key", conflicts, "_conflicts"))
+        results.extend(table_checks(table, df))
         if table in UNIT_REFERENCING_TABLES:
             dangling = anti_join(df.where(key_not_null(*UNIT_KEY)).select(*UNIT_KEY), units, UNIT_KEY)
             missing = dangling.agg(F.count(F.lit(1)).alias("_missing"))
