@@ -87,6 +87,7 @@ def write_single_csv(
     path: str,
     order_by: Sequence[Column] = (),
     columns: Sequence[str] | None = None,
+    keep_blanks: bool = True,
 ) -> None:
     """Replace the folder ``path`` with exactly one header CSV file holding ``df``.
 
@@ -94,12 +95,21 @@ def write_single_csv(
     partition is bounded by the result size, not by the input.  Rows are
     sorted by ``order_by`` inside that single partition, which keeps the file
     in ranking order; ``columns`` then picks the written columns, so a
-    measure used only for ordering is not written.  Like Spark's default
-    CSV writer, leading and trailing blanks of text fields are not written.
+    measure used only for ordering is not written.  Text is written as it
+    is, leading and trailing blanks included; ``keep_blanks=False`` drops
+    them the way Spark's CSV writer does by default.  NULL is an empty
+    field and empty text is ``""``.
     """
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
     if columns is not None:
         single = single.select(*columns)
-    single.write.mode("overwrite").option("header", True).csv(path)
+    (
+        single.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", not keep_blanks)
+        .option("ignoreTrailingWhiteSpace", not keep_blanks)
+        .csv(path)
+    )
