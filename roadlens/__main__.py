@@ -1,7 +1,8 @@
 """Command line: run one report over an extract.
 
-    spark-submit -m roadlens --extract DIR --analysis analytics_code_3 --output DIR
+    python -m roadlens --extract DIR --analysis analytics_code_3 --output DIR
     python -m roadlens --config report.json
+    spark-submit --py-files roadlens.zip roadlens/__main__.py --config report.json
 
 ``--config`` names a JSON file with ``input`` (``inputpath`` plus a file name
 per table key: ``units``, ``person``, ``charges``, ``damages``, ``endorse``,

@@ -82,3 +82,14 @@ def is_killed_driver_without_airbag() -> Column:
 def is_licensed_class(cls: str = "DRVR_LIC_CLS_ID") -> Column:
     """Licence class recorded and not UNLICENSED."""
     return F.col(cls).isNotNull() & (F.col(cls) != "UNLICENSED")
+
+
+# Characters a vehicle identification number is written with (I, O and Q are never used).
+VIN_PATTERN = "^[A-HJ-NPR-Z0-9]{17}$"
+
+
+def is_plausible_vin(vin: str = "VIN") -> Column:
+    """17 VIN characters, not one character repeated (placeholders like 'XXXXXXXXXXXXXXXXX' fail)."""
+    c = F.col(vin)
+    repeated_one_char = F.replace(c, F.substring(c, 1, 1), F.lit("")) == ""
+    return F.coalesce(c.rlike(VIN_PATTERN) & ~repeated_one_char, F.lit(False))

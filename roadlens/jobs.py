@@ -210,6 +210,10 @@ def persons_per_unit(spark: SparkSession, extract_dir: str) -> DataFrame:
     )
 
 
+def repeat_vehicle_crashes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return breakdowns.repeat_vehicle_crashes(_units(spark, extract_dir))
+
+
 # -- report jobs -------------------------------------------------------------
 
 

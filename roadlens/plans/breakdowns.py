@@ -16,6 +16,7 @@ from roadlens.functions.predicates import (
     PLATE_STATE_PLACEHOLDERS,
     is_known_body_style,
     is_licensed_driver,
+    is_plausible_vin,
     is_two_wheeler,
 )
 from roadlens.functions.text import contains_text, damage_level, is_severe_damage
@@ -190,3 +191,24 @@ def persons_per_unit(units: DataFrame, persons: DataFrame, charges: DataFrame) -
         F.coalesce("persons", F.lit(0)).alias("persons"),
         F.coalesce("charges", F.lit(0)).alias("charges"),
     )
+
+
+def repeat_vehicle_crashes(units: DataFrame, min_crashes: int = 2) -> DataFrame:
+    """Vehicles (plausible VINs) found in at least ``min_crashes`` different crashes.
+
+    A VIN counts when it is 17 characters of the VIN alphabet and not one
+    character repeated, so placeholders such as ``NA``, ``0`` or
+    ``XXXXXXXXXXXXXXXXX`` are left out.  ``crashes`` is the number of
+    distinct crash ids, ``units`` the unit rows with that VIN.  Rows are first
+    reduced per (VIN, crash), so a VIN repeated across many rows costs one
+    partial row per task.
+    """
+    per_crash = (
+        units.where(is_plausible_vin())
+        .groupBy("VIN", "CRASH_ID")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    per_vin = per_crash.groupBy("VIN").agg(
+        F.count("CRASH_ID").alias("crashes"), F.sum("_rows").alias("units")
+    )
+    return per_vin.where(F.col("crashes") >= min_crashes)

@@ -30,6 +30,16 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     }
 
 
+def streaming_conf() -> dict[str, str]:
+    """Settings for the streaming jobs: state kept in RocksDB, so large state spills to disk."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -37,7 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
     machine, as in tests), a fresh temporary folder is taken and set as the
     checkpoint folder.  On a cluster the setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        if str(spark.conf.get("spark.master", "")).startswith("local"):
+            path = tempfile.mkdtemp(prefix="roadlens-")
+            spark.conf.set("spark.checkpoint.dir", path)
+            return path
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -289,3 +289,23 @@ def test_empty_tables(spark):
         analyses.speeding_makes(u, c, p),
     ]:
         assert df.collect() == []
+
+
+def test_repeat_vehicles_skip_placeholder_vins(spark):
+    # Made-up VINs: one real-looking VIN in two crashes, placeholders and a VIN with a forbidden letter.
+    rows = [
+        unit(1, 1, VIN="1HGCM82633A004352"),
+        unit(2, 1, VIN="1HGCM82633A004352"),
+        unit(2, 1, VIN="1HGCM82633A004352"),
+        unit(3, 1, VIN="XXXXXXXXXXXXXXXXX"),
+        unit(4, 1, VIN="XXXXXXXXXXXXXXXXX"),
+        unit(5, 1, VIN="NA"),
+        unit(6, 1, VIN="NA"),
+        unit(7, 1, VIN=None),
+        unit(8, 1, VIN=None),
+        unit(9, 1, VIN="1HGCM82633A00435I"),
+        unit(10, 1, VIN="1HGCM82633A00435I"),
+        unit(11, 1, VIN="2T1BR32E54C123456"),
+    ]
+    got = [tuple(r) for r in breakdowns.repeat_vehicle_crashes(units(spark, *rows)).collect()]
+    assert got == [("1HGCM82633A004352", 2, 3)]

@@ -8,6 +8,8 @@ from roadlens import jobs
 from tests.test_reference_sql import QUERIES
 
 PLAN_QUERIES = sorted(QUERIES)
+# Report jobs write their file when called; every other query only builds a plan.
+LAZY_QUERIES = [n for n in PLAN_QUERIES if not n.endswith("_report") and n != "crash_report_job"]
 
 
 def executed_plan(df) -> str:
@@ -20,7 +22,7 @@ def test_building_queries_runs_no_job(spark, data_dir):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("build-only", "building plans")
     try:
-        for name in PLAN_QUERIES:
+        for name in LAZY_QUERIES:
             QUERIES[name][0](spark, extract)
         assert tracker.getJobIdsForGroup("build-only") == []
     finally:
