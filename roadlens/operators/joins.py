@@ -59,6 +59,7 @@ def fanout_counts(
     keys: Sequence[str] = UNIT_KEY,
     name: str = "pairs",
     group_by: Sequence[str] | None = None,
+    selective: int | None = None,
 ) -> DataFrame:
     """Count the rows an inner join of all ``sides`` on ``keys`` would produce.
 
@@ -67,10 +68,29 @@ def fanout_counts(
     per combination of ``group_by`` columns (by default all attributes) with
     ``name`` = the number of joined rows, exactly as
     ``left.join(right, keys).groupBy(...).count()`` would give.
+
+    ``selective`` names the side expected to hold few keys (for example
+    killed drivers, or speed charges).  Its distinct keys then filter every
+    other side before that side is aggregated.  Adaptive execution
+    broadcasts the key set once it has measured it to be small, so the large
+    sides are filtered as they are scanned instead of being shuffled whole;
+    a large key set is joined by a shuffle join with skew splitting.
     """
-    counted = []
-    for i, (df, attrs) in enumerate(sides):
-        counted.append(keyed_counts(df, keys, attrs, f"_n{i}"))
+    prepared = list(sides)
+    counted: list[DataFrame | None] = [None] * len(prepared)
+    if selective is not None:
+        focus_df, focus_attrs = prepared[selective]
+        counted[selective] = keyed_counts(focus_df, keys, focus_attrs, f"_n{selective}")
+        focus_keys = counted[selective].select(*keys)
+        if focus_attrs:
+            focus_keys = focus_keys.distinct()
+        prepared = [
+            (df if i == selective else df.join(focus_keys, list(keys), "left_semi"), attrs)
+            for i, (df, attrs) in enumerate(prepared)
+        ]
+    for i, (df, attrs) in enumerate(prepared):
+        if counted[i] is None:
+            counted[i] = keyed_counts(df, keys, attrs, f"_n{i}")
     joined = counted[0]
     for other in counted[1:]:
         joined = joined.join(other, list(keys), "inner")
@@ -86,7 +106,10 @@ def total_fanout(
     sides: Sequence[tuple[DataFrame, Sequence[str]]],
     keys: Sequence[str] = UNIT_KEY,
     name: str = "pairs",
+    selective: int | None = None,
 ) -> DataFrame:
     """One row: the number of rows the inner join of ``sides`` would produce (0 if none)."""
-    per_key = fanout_counts([(df, ()) for df, _ in sides], keys, name="_k", group_by=list(keys))
+    per_key = fanout_counts(
+        [(df, ()) for df, _ in sides], keys, name="_k", group_by=list(keys), selective=selective
+    )
     return per_key.agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias(name))

@@ -58,7 +58,10 @@ def fatal_male_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2)
     """
     fatal = distinct_keys(units.where(F.col("DEATH_CNT") > min_deaths), UNIT_KEY)
     males = persons.where(F.col("PRSN_GNDR_ID") == "MALE")
-    return semi_join(fatal, males, UNIT_KEY)
+    # Units with that many deaths are rare: their keys filter the male persons,
+    # so the large person side is never shuffled whole.
+    males_on_fatal_units = males.join(fatal, UNIT_KEY, "left_semi")
+    return distinct_keys(males_on_fatal_units, UNIT_KEY)
 
 
 def insured_severe_damage_units(
@@ -128,7 +131,7 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame) -> DataFra
     """
     cars = units.where(is_car())
     positive = persons.where(F.col("DRVR_ZIP").isNotNull() & (F.col("PRSN_ALC_RSLT_ID") == "Positive"))
-    return fanout_counts([(cars, []), (positive, ["DRVR_ZIP"])], UNIT_KEY, name="people")
+    return fanout_counts([(cars, []), (positive, ["DRVR_ZIP"])], UNIT_KEY, name="people", selective=1)
 
 
 def body_style_ethnicity_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -177,7 +180,9 @@ def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> D
     """
     cars = units.where(is_car())
     drivers = persons.where(is_killed_driver_without_airbag())
-    pairs = fanout_counts([(cars, ["VEH_MAKE_ID"]), (drivers, [])], UNIT_KEY, name="total_crashes")
+    pairs = fanout_counts(
+        [(cars, ["VEH_MAKE_ID"]), (drivers, [])], UNIT_KEY, name="total_crashes", selective=1
+    )
     return top_k(pairs, "total_crashes", k, ["VEH_MAKE_ID"])
 
 
@@ -270,5 +275,6 @@ def speeding_makes(
         [(common, ["VEH_MAKE_ID"]), (speed_charges(charges), []), (licensed_class_persons(persons), [])],
         UNIT_KEY,
         name="charges",
+        selective=1,
     )
     return top_k(counts, "charges", k, ["VEH_MAKE_ID"])

@@ -99,6 +99,7 @@ def speed_charge_fanout(units: DataFrame, charges: DataFrame, persons: DataFrame
         UNIT_KEY,
         name="triples",
         group_by=UNIT_KEY,
+        selective=1,
     )
 
 
@@ -153,7 +154,9 @@ def two_wheelers_by_plate_state(units: DataFrame) -> DataFrame:
 
 def speeding_charges_by_make(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Unit and speed-charge pairs per make, over all units."""
-    return fanout_counts([(units, ["VEH_MAKE_ID"]), (speed_charges(charges), [])], UNIT_KEY, name="pairs")
+    return fanout_counts(
+        [(units, ["VEH_MAKE_ID"]), (speed_charges(charges), [])], UNIT_KEY, name="pairs", selective=1
+    )
 
 
 def uninsured_units_by_plate_state(units: DataFrame, charges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL."""
+"""Helpers for comparing Spark results with the same question asked of DuckDB in SQL."""
 
 from __future__ import annotations
 
@@ -56,5 +56,5 @@ def assert_same_rows(df: DataFrame, extract_dir: Path, sql: str) -> None:
     d_names, d_rows = duckdb_rows(extract_dir, sql)
     assert s_names == d_names
     a, b = normalise(s_rows), normalise(d_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     assert a == b

@@ -119,3 +119,13 @@ def test_keyed_tables_with_only_null_keys(spark):
     left = spark.createDataFrame([(None, None, "a")], KEYED)
     assert fanout_counts([(left, ["attr"]), (left, [])]).count() == 0
     assert total_fanout([(left, ()), (left, ())]).collect()[0][0] == 0
+
+
+@pytest.mark.parametrize("selective", [0, 1, 2])
+def test_selective_side_does_not_change_counts(spark, selective):
+    a, b, c = (random_side(spark, 40 + i, 30) for i in range(3))
+    keys = ["CRASH_ID", "UNIT_NBR"]
+    sides = [(a, ["attr"]), (b.withColumnRenamed("attr", "attr_b"), ["attr_b"]), (c.drop("attr"), [])]
+    plain = fanout_counts(sides, keys, name="n")
+    focused = fanout_counts(sides, keys, name="n", selective=selective)
+    assert sorted(map(tuple, focused.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

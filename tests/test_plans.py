@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens import jobs
-from tests.test_reference_sql import QUERIES
+from tests.test_against_sql import QUERIES
 
 PLAN_QUERIES = sorted(QUERIES)
 # Report jobs write their file when called; every other query only builds a plan.

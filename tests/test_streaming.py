@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlens.plans import analyses
@@ -21,10 +20,9 @@ def fresh(scratch, name):
 
 
 def waves(spark, extract_dir, parts=4):
-    """The units table cut by CRASH_ID into ``parts`` disjoint pieces."""
+    """The whole units table cut into ``parts`` disjoint pieces that together hold every row."""
     units = read_table(spark, extract_dir, "crash_units")
-    bucket = F.pmod(F.col("CRASH_ID"), F.lit(parts))
-    return [units.where(bucket == i) for i in range(parts)]
+    return units.randomSplit([1.0] * parts, seed=7)
 
 
 def run_waves(pieces, landing_dir, start, writer=None):
