@@ -195,7 +195,7 @@ def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
     drivers = persons.where(is_licensed_driver())
-    return total_fanout([(hit_and_run, ()), (drivers, ())], UNIT_KEY, name="pairs")
+    return total_fanout([(hit_and_run, ()), (drivers, ())], UNIT_KEY, name="pairs", selective=0)
 
 
 def non_female_people_by_state(persons: DataFrame) -> DataFrame:

@@ -144,7 +144,9 @@ def licensed_hit_and_run_by_state(units: DataFrame, persons: DataFrame) -> DataF
     """Hit-and-run unit and licensed-driver pairs per driver licence state."""
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
     drivers = persons.where(is_licensed_driver())
-    return fanout_counts([(hit_and_run, []), (drivers, ["DRVR_LIC_STATE_ID"])], UNIT_KEY, name="pairs")
+    return fanout_counts(
+        [(hit_and_run, []), (drivers, ["DRVR_LIC_STATE_ID"])], UNIT_KEY, name="pairs", selective=0
+    )
 
 
 def two_wheelers_by_plate_state(units: DataFrame) -> DataFrame:
