@@ -214,6 +214,12 @@ def repeat_vehicle_crashes(spark: SparkSession, extract_dir: str) -> DataFrame:
     return breakdowns.repeat_vehicle_crashes(_units(spark, extract_dir))
 
 
+def fatal_units_by_licence_restriction(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return breakdowns.fatal_units_by_licence_restriction(
+        _units(spark, extract_dir), _t(spark, extract_dir, "driver_restrictions")
+    )
+
+
 # -- report jobs -------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.predicates import (
     COLOUR_PLACEHOLDERS,
+    key_not_null,
     PLATE_STATE_PLACEHOLDERS,
     is_known_body_style,
     is_licensed_driver,
@@ -22,7 +23,7 @@ from roadlens.functions.predicates import (
 from roadlens.functions.text import contains_text, damage_level, is_severe_damage
 from roadlens.operators.aggregates import add_measures, group_count, group_sums
 from roadlens.operators.frequent import most_frequent
-from roadlens.operators.joins import anti_join, fanout_counts, keyed_counts, semi_join
+from roadlens.operators.joins import anti_join, distinct_keys, fanout_counts, keyed_counts, semi_join
 from roadlens.operators.ranking import dense_rank_desc, top_per_group
 from roadlens.operators.topk import numbered_top_n
 from roadlens.plans.analyses import (
@@ -217,3 +218,21 @@ def repeat_vehicle_crashes(units: DataFrame, min_crashes: int = 2) -> DataFrame:
         F.count("CRASH_ID").alias("crashes"), F.sum("_rows").alias("units")
     )
     return per_vin.where(F.col("crashes") >= min_crashes)
+
+
+def fatal_units_by_licence_restriction(units: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Per licence restriction: units whose driver holds it, and how many of those units had a death.
+
+    ``units`` counts distinct complete unit keys listed with the restriction
+    (a unit listed twice counts once); ``fatal_units`` counts those whose
+    unit rows include one with ``DEATH_CNT > 0``.  Restriction texts are
+    compared exactly (``NONE``, ``UNKNOWN`` and ``NA`` are ordinary values; a
+    NULL restriction is a group).  Both sides are reduced to distinct unit
+    keys before they meet, so repeated rows never reach the join.
+    """
+    listed = restrictions.where(key_not_null(*UNIT_KEY)).select(*UNIT_KEY, "DRVR_LIC_RESTRIC_ID").distinct()
+    fatal = distinct_keys(units.where(F.col("DEATH_CNT") > 0), UNIT_KEY).withColumn("_fatal", F.lit(True))
+    joined = listed.join(fatal, UNIT_KEY, "left")
+    return joined.groupBy("DRVR_LIC_RESTRIC_ID").agg(
+        F.count(F.lit(1)).alias("units"), F.count("_fatal").alias("fatal_units")
+    )

@@ -309,3 +309,21 @@ def test_repeat_vehicles_skip_placeholder_vins(spark):
     ]
     got = [tuple(r) for r in breakdowns.repeat_vehicle_crashes(units(spark, *rows)).collect()]
     assert got == [("1HGCM82633A004352", 2, 3)]
+
+
+def test_fatal_units_by_licence_restriction(spark):
+    from roadlens.sources.schemas import RESTRICTIONS
+
+    u = units(spark, unit(1, 1, DEATH_CNT=1), unit(1, 1, DEATH_CNT=0), unit(2, 1, DEATH_CNT=0))
+    r = spark.createDataFrame(
+        [
+            (1, 1, "WITH CORRECTIVE LENSES"),
+            (1, 1, "WITH CORRECTIVE LENSES"),
+            (2, 1, "WITH CORRECTIVE LENSES"),
+            (3, 1, "NONE"),
+            (1, None, "NONE"),
+        ],
+        RESTRICTIONS,
+    )
+    got = sorted(tuple(x) for x in breakdowns.fatal_units_by_licence_restriction(u, r).collect())
+    assert got == [("NONE", 1, 0), ("WITH CORRECTIVE LENSES", 2, 1)]
