@@ -1,0 +1 @@
+"""Declared schemas, extract loading, delimited-text scans and sinks, and CSV ingest."""

@@ -9,12 +9,17 @@ again, so the published result is exactly-once.
 
 The person table is static for the stream-static joins.  Only the columns
 the join needs are kept, aggregated to one row per unit key, and written
-once to the checkpoint folder with ``checkpoint()``, so micro-batches join
-against that small materialised table instead of re-reading all persons.
+once as a table bucketed by the unit key in the shared folder.  In every
+micro-batch only the batch's own rows are shuffled into the same buckets;
+the join builds its hash table from those few rows and streams the bucketed
+static table past it, so the static side is neither re-read from the person
+table nor shuffled or sorted again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,13 +27,28 @@ from pyspark.sql.types import StructType
 
 from roadlens.functions.predicates import is_licensed_driver, is_two_wheeler
 from roadlens.operators.joins import distinct_keys, keyed_counts
-from roadlens.session import shared_dir
+from roadlens.session import fresh_path
 from roadlens.sources.schemas import UNIT_KEY
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def bucketed_by_unit_key(df: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` once as a table bucketed by the unit key and return that table.
+
+    The files go to a new folder under the shared folder; the table is
+    registered in the session catalog under a new name starting with ``name``.
+    ``buckets`` defaults to ``spark.sql.shuffle.partitions``, the partition
+    count micro-batches shuffle to, so batches meet the buckets directly.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    (
+        df.write.bucketBy(buckets, *UNIT_KEY)
+        .sortBy(*UNIT_KEY)
+        .option("path", fresh_path(spark, name))
+        .saveAsTable(table)
+    )
+    return spark.table(table)
 
 
 def running_two_wheeler_count(units: DataFrame) -> DataFrame:
@@ -45,12 +65,16 @@ def running_make_casualty_totals(units: DataFrame) -> DataFrame:
 
 def male_unit_keys(persons: DataFrame) -> DataFrame:
     """Distinct unit keys with a person recorded exactly as MALE, materialised once."""
-    return _materialise(distinct_keys(persons.where(F.col("PRSN_GNDR_ID") == "MALE"), UNIT_KEY))
+    return bucketed_by_unit_key(
+        distinct_keys(persons.where(F.col("PRSN_GNDR_ID") == "MALE"), UNIT_KEY), "male_unit_keys"
+    )
 
 
 def licensed_drivers_per_unit(persons: DataFrame) -> DataFrame:
     """Licensed driver rows per unit key, materialised once."""
-    return _materialise(keyed_counts(persons.where(is_licensed_driver()), UNIT_KEY, (), "drivers"))
+    return bucketed_by_unit_key(
+        keyed_counts(persons.where(is_licensed_driver()), UNIT_KEY, (), "drivers"), "licensed_drivers_per_unit"
+    )
 
 
 def running_male_fatal_crashes(units: DataFrame, male_keys: DataFrame, min_deaths: int = 2) -> DataFrame:
@@ -61,7 +85,8 @@ def running_male_fatal_crashes(units: DataFrame, male_keys: DataFrame, min_death
     arrive in different batches counts once.
     """
     qualifying = units.where(F.col("DEATH_CNT") > min_deaths).select(*UNIT_KEY)
-    matched = qualifying.join(male_keys, UNIT_KEY, "left_semi")
+    # male_keys holds each unit key once, so the inner join keeps exactly the matching rows.
+    matched = qualifying.hint("shuffle_hash").join(male_keys, UNIT_KEY, "inner")
     return matched.dropDuplicates(["CRASH_ID"]).agg(F.count(F.lit(1)).alias("crashes"))
 
 
@@ -71,7 +96,7 @@ def running_licensed_hit_and_run(units: DataFrame, drivers_per_unit: DataFrame)
     ``drivers_per_unit`` comes from :func:`licensed_drivers_per_unit`.
     """
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
-    paired = hit_and_run.join(drivers_per_unit, UNIT_KEY, "inner")
+    paired = hit_and_run.hint("shuffle_hash").join(drivers_per_unit, UNIT_KEY, "inner")
     return paired.agg(F.coalesce(F.sum("drivers"), F.lit(0)).cast("bigint").alias("pairs"))
 
 
