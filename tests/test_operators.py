@@ -129,3 +129,17 @@ def test_selective_side_does_not_change_counts(spark, selective):
     plain = fanout_counts(sides, keys, name="n")
     focused = fanout_counts(sides, keys, name="n", selective=selective)
     assert sorted(map(tuple, focused.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_grouped_counts_and_sums(spark):
+    from roadlens.operators.aggregates import add_measures, count_rows, group_count, group_count_non_null, group_sums
+
+    df = spark.createDataFrame(
+        [("a", 1, 2), ("a", None, 3), ("b", None, None), (None, 4, 1)], "k string, d int, i int"
+    )
+    assert sorted(tuple(r) for r in group_count(df, ["k"]).collect() if r.k) == [("a", 2), ("b", 1)]
+    non_null = {r.k: r.n for r in group_count_non_null(df, ["k"], "d", "n").collect()}
+    assert non_null == {"a": 1, "b": 0, None: 1}
+    sums = {r.k: (r.d, r.i, r.t) for r in group_sums(df, ["k"], {"d": "d", "i": "i"}).withColumn("t", add_measures("d", "i")).collect()}
+    assert sums == {"a": (1, 5, 6), "b": (None, None, None), None: (4, 1, 5)}
+    assert count_rows(df.where("k = 'z'"), "n").collect()[0].n == 0
