@@ -11,7 +11,9 @@ from roadlens.functions.predicates import (
     is_killed_driver_without_airbag,
     is_known_body_style,
     is_known_ethnicity,
+    is_licensed_class,
     is_licensed_driver,
+    is_plausible_vin,
     is_recorded_non_female,
     is_two_wheeler,
     key_not_null,
@@ -19,6 +21,7 @@ from roadlens.functions.predicates import (
 from roadlens.functions.text import (
     contains_text,
     damage_level,
+    first_digit_run,
     format_key_count,
     is_severe_damage,
     parse_age,
@@ -33,12 +36,15 @@ __all__ = [
     "PLATE_STATE_PLACEHOLDERS",
     "contains_text",
     "damage_level",
+    "first_digit_run",
     "format_key_count",
     "is_car",
     "is_killed_driver_without_airbag",
     "is_known_body_style",
     "is_known_ethnicity",
+    "is_licensed_class",
     "is_licensed_driver",
+    "is_plausible_vin",
     "is_recorded_non_female",
     "is_severe_damage",
     "is_two_wheeler",
