@@ -69,12 +69,14 @@ def fanout_counts(
     ``name`` = the number of joined rows, exactly as
     ``left.join(right, keys).groupBy(...).count()`` would give.
 
-    ``selective`` names the side expected to hold few keys (for example
-    killed drivers, or speed charges).  Its distinct keys then filter every
-    other side before that side is aggregated.  Adaptive execution
+    ``selective`` names a side known to hold few keys whatever the size of
+    the extract (for example killed drivers).  Its distinct keys then filter
+    every other side before that side is aggregated.  Adaptive execution
     broadcasts the key set once it has measured it to be small, so the large
     sides are filtered as they are scanned instead of being shuffled whole;
-    a large key set is joined by a shuffle join with skew splitting.
+    a key set too large to broadcast is met by a shuffle join with skew
+    splitting.  For sides that hold a fixed share of all keys the filter
+    only adds a shuffle, so it is left off there.
     """
     prepared = list(sides)
     counted: list[DataFrame | None] = [None] * len(prepared)

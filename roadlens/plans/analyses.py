@@ -131,7 +131,7 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame) -> DataFra
     """
     cars = units.where(is_car())
     positive = persons.where(F.col("DRVR_ZIP").isNotNull() & (F.col("PRSN_ALC_RSLT_ID") == "Positive"))
-    return fanout_counts([(cars, []), (positive, ["DRVR_ZIP"])], UNIT_KEY, name="people", selective=1)
+    return fanout_counts([(cars, []), (positive, ["DRVR_ZIP"])], UNIT_KEY, name="people")
 
 
 def body_style_ethnicity_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -180,6 +180,8 @@ def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> D
     """
     cars = units.where(is_car())
     drivers = persons.where(is_killed_driver_without_airbag())
+    # Killed drivers are few even in huge extracts: their unit keys filter the cars
+    # before the car side is aggregated and shuffled.
     pairs = fanout_counts(
         [(cars, ["VEH_MAKE_ID"]), (drivers, [])], UNIT_KEY, name="total_crashes", selective=1
     )
@@ -195,7 +197,7 @@ def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
     drivers = persons.where(is_licensed_driver())
-    return total_fanout([(hit_and_run, ()), (drivers, ())], UNIT_KEY, name="pairs", selective=0)
+    return total_fanout([(hit_and_run, ()), (drivers, ())], UNIT_KEY, name="pairs")
 
 
 def non_female_people_by_state(persons: DataFrame) -> DataFrame:
@@ -275,6 +277,5 @@ def speeding_makes(
         [(common, ["VEH_MAKE_ID"]), (speed_charges(charges), []), (licensed_class_persons(persons), [])],
         UNIT_KEY,
         name="charges",
-        selective=1,
     )
     return top_k(counts, "charges", k, ["VEH_MAKE_ID"])
