@@ -11,7 +11,7 @@ Analysis codes are ``analytics_code_1`` to ``analytics_code_10``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,59 +80,85 @@ def _desc_then(measure: str, *keys: str) -> list[Column]:
     return [F.col(measure).desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
 
 
+def _code_1(t: Mapping[str, DataFrame]) -> Report:
+    crashes = analyses.male_fatal_crashes(t["crash_units"], t["crash_persons"])
+    return _labelled("analytics_code_1", crashes, F.col("crashes"))
+
+
+def _code_2(t: Mapping[str, DataFrame]) -> Report:
+    return _labelled("analytics_code_2", analyses.two_wheeler_count(t["crash_units"]), F.col("units"))
+
+
+def _code_3(t: Mapping[str, DataFrame]) -> Report:
+    rows = analyses.fatal_no_airbag_makes(t["crash_units"], t["crash_persons"])
+    schema = _schema(("VEH_MAKE_ID", _S), ("total_crashes", _L))
+    return Report(rows, _desc_then("total_crashes", "VEH_MAKE_ID"), schema)
+
+
+def _code_4(t: Mapping[str, DataFrame]) -> Report:
+    pairs = analyses.licensed_hit_and_run(t["crash_units"], t["crash_persons"])
+    return _labelled("analytics_code_4", pairs, F.col("pairs"))
+
+
+def _code_5(t: Mapping[str, DataFrame]) -> Report:
+    top = analyses.top_non_female_state(t["crash_persons"])
+    rows = top.select(
+        F.lit(LABELS["analytics_code_5"]).alias("a"),
+        format_key_count("DRVR_LIC_STATE_ID", "people").alias("b"),
+    )
+    return Report(rows, [], _schema(("a", _S), ("b", _S)))
+
+
+def _code_6(t: Mapping[str, DataFrame]) -> Report:
+    rows = analyses.casualty_ranked_makes(t["crash_units"])
+    order = [F.col("casualty_rank").asc(), F.col("VEH_MAKE_ID").asc_nulls_last()]
+    schema = _schema(
+        ("VEH_MAKE_ID", _S), ("TOTAL_DEATHS", _L), ("TOTAL_INJURIES", _L), ("TOTAL_DEATH_INJURIES_CNT", _L)
+    )
+    return Report(rows, order, schema)
+
+
+def _code_7(t: Mapping[str, DataFrame]) -> Report:
+    rows = analyses.top_ethnicity_by_body_style(t["crash_units"], t["crash_persons"])
+    order = [F.col("VEH_BODY_STYL_ID").asc_nulls_last(), F.col("PRSN_ETHNICITY_ID").asc_nulls_last()]
+    return Report(rows, order, _schema(("VEH_BODY_STYL_ID", _S), ("PRSN_ETHNICITY_ID", _S)))
+
+
+def _code_8(t: Mapping[str, DataFrame]) -> Report:
+    rows = analyses.alcohol_driver_zips(t["crash_units"], t["crash_persons"]).withColumnRenamed("people", "count")
+    return Report(rows, _desc_then("count", "DRVR_ZIP"), _schema(("DRVR_ZIP", _S), ("count", _L)))
+
+
+def _code_9(t: Mapping[str, DataFrame]) -> Report:
+    crashes = analyses.insured_severe_damage_crashes(t["crash_units"], t["crash_charges"], t["crash_damages"])
+    return _labelled("analytics_code_9", crashes, F.col("crashes"), as_text=True)
+
+
+def _code_10(t: Mapping[str, DataFrame]) -> Report:
+    rows = analyses.speeding_makes(t["crash_units"], t["crash_charges"], t["crash_persons"])
+    return Report(rows, _desc_then("charges", "VEH_MAKE_ID"), _schema(("VEH_MAKE_ID", _S)))
+
+
+# Analysis code -> report builder.
+REPORT_BUILDERS: dict[str, Callable[[Mapping[str, DataFrame]], Report]] = {
+    "analytics_code_1": _code_1,
+    "analytics_code_2": _code_2,
+    "analytics_code_3": _code_3,
+    "analytics_code_4": _code_4,
+    "analytics_code_5": _code_5,
+    "analytics_code_6": _code_6,
+    "analytics_code_7": _code_7,
+    "analytics_code_8": _code_8,
+    "analytics_code_9": _code_9,
+    "analytics_code_10": _code_10,
+}
+
+
 def build_report(code: str, tables: Mapping[str, DataFrame]) -> Report:
     """The report of analysis ``code`` over ``tables`` (table name -> DataFrame)."""
-    if code not in ANALYSIS_TABLES:
+    if code not in REPORT_BUILDERS:
         raise ValueError(f"unknown analysis {code!r}; expected one of {ANALYSIS_CODES}")
-    u = tables.get("crash_units")
-    p = tables.get("crash_persons")
-    c = tables.get("crash_charges")
-    d = tables.get("crash_damages")
-    if code == "analytics_code_1":
-        return _labelled(code, analyses.male_fatal_crashes(u, p), F.col("crashes"))
-    if code == "analytics_code_2":
-        return _labelled(code, analyses.two_wheeler_count(u), F.col("units"))
-    if code == "analytics_code_3":
-        rows = analyses.fatal_no_airbag_makes(u, p)
-        return Report(
-            rows,
-            _desc_then("total_crashes", "VEH_MAKE_ID"),
-            _schema(("VEH_MAKE_ID", _S), ("total_crashes", _L)),
-        )
-    if code == "analytics_code_4":
-        return _labelled(code, analyses.licensed_hit_and_run(u, p), F.col("pairs"))
-    if code == "analytics_code_5":
-        top = analyses.top_non_female_state(p)
-        rows = top.select(
-            F.lit(LABELS[code]).alias("a"), format_key_count("DRVR_LIC_STATE_ID", "people").alias("b")
-        )
-        return Report(rows, [], _schema(("a", _S), ("b", _S)))
-    if code == "analytics_code_6":
-        rows = analyses.casualty_ranked_makes(u)
-        return Report(
-            rows,
-            [F.col("casualty_rank").asc(), F.col("VEH_MAKE_ID").asc_nulls_last()],
-            _schema(
-                ("VEH_MAKE_ID", _S),
-                ("TOTAL_DEATHS", _L),
-                ("TOTAL_INJURIES", _L),
-                ("TOTAL_DEATH_INJURIES_CNT", _L),
-            ),
-        )
-    if code == "analytics_code_7":
-        rows = analyses.top_ethnicity_by_body_style(u, p)
-        return Report(
-            rows,
-            [F.col("VEH_BODY_STYL_ID").asc_nulls_last(), F.col("PRSN_ETHNICITY_ID").asc_nulls_last()],
-            _schema(("VEH_BODY_STYL_ID", _S), ("PRSN_ETHNICITY_ID", _S)),
-        )
-    if code == "analytics_code_8":
-        rows = analyses.alcohol_driver_zips(u, p).withColumnRenamed("people", "count")
-        return Report(rows, _desc_then("count", "DRVR_ZIP"), _schema(("DRVR_ZIP", _S), ("count", _L)))
-    if code == "analytics_code_9":
-        return _labelled(code, analyses.insured_severe_damage_crashes(u, c, d), F.col("crashes"), as_text=True)
-    rows = analyses.speeding_makes(u, c, p)
-    return Report(rows, _desc_then("charges", "VEH_MAKE_ID"), _schema(("VEH_MAKE_ID", _S)))
+    return REPORT_BUILDERS[code](tables)
 
 
 def write_report(report: Report, folder: str) -> None:
