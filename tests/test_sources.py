@@ -160,3 +160,12 @@ def test_report_of_cars_quotes_styles(spark, scratch):
     assert lines == ["VEH_BODY_STYL_ID,PRSN_ETHNICITY_ID", '"PASSENGER CAR, 4-DOOR",WHITE']
     text = StructType([StructField("VEH_BODY_STYL_ID", StringType()), StructField("PRSN_ETHNICITY_ID", StringType())])
     assert tuple(read_delimited(spark, folder, text).collect()[0]) == (CAR, "WHITE")
+
+
+def test_empty_report_still_has_one_file_with_a_header(spark, scratch):
+    p = persons(spark, person(1, 1, PRSN_GNDR_ID="FEMALE"))
+    out = fresh(scratch, "out")
+    assert reports.run_report(spark, {"crash_persons": p}, "analytics_code_5", out).collect() == []
+    folder = os.path.join(out, "analytics_code_5")
+    assert data_files(folder) and len(data_files(folder)) == 1
+    assert open(os.path.join(folder, data_files(folder)[0])).read().splitlines() == ["a,b"]
