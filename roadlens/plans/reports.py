@@ -70,9 +70,17 @@ class Report:
         return [f.name for f in self.schema.fields]
 
 
-def _labelled(code: str, result: DataFrame, measure: Column, as_text: bool = False) -> Report:
+def labelled_answer(result: DataFrame, label: str, measure: Column, as_text: bool = False) -> DataFrame:
+    """One row per result row: the question ``a`` (``label``) and the answer ``b`` (``measure``).
+
+    With ``as_text`` the answer is written as decimal text.
+    """
     answer = measure.cast("string") if as_text else measure
-    rows = result.select(F.lit(LABELS[code]).alias("a"), answer.alias("b"))
+    return result.select(F.lit(label).alias("a"), answer.alias("b"))
+
+
+def _labelled(code: str, result: DataFrame, measure: Column, as_text: bool = False) -> Report:
+    rows = labelled_answer(result, LABELS[code], measure, as_text)
     return Report(rows, [], _schema(("a", _S), ("b", _S if as_text else _L)))
 
 
@@ -102,11 +110,8 @@ def _code_4(t: Mapping[str, DataFrame]) -> Report:
 
 def _code_5(t: Mapping[str, DataFrame]) -> Report:
     top = analyses.top_non_female_state(t["crash_persons"])
-    rows = top.select(
-        F.lit(LABELS["analytics_code_5"]).alias("a"),
-        format_key_count("DRVR_LIC_STATE_ID", "people").alias("b"),
-    )
-    return Report(rows, [], _schema(("a", _S), ("b", _S)))
+    rendered = format_key_count("DRVR_LIC_STATE_ID", "people")
+    return Report(labelled_answer(top, LABELS["analytics_code_5"], rendered), [], _schema(("a", _S), ("b", _S)))
 
 
 def _code_6(t: Mapping[str, DataFrame]) -> Report:
