@@ -143,3 +143,14 @@ def test_grouped_counts_and_sums(spark):
     sums = {r.k: (r.d, r.i, r.t) for r in group_sums(df, ["k"], {"d": "d", "i": "i"}).withColumn("t", add_measures("d", "i")).collect()}
     assert sums == {"a": (1, 5, 6), "b": (None, None, None), None: (4, 1, 5)}
     assert count_rows(df.where("k = 'z'"), "n").collect()[0].n == 0
+
+
+def test_unit_key_join_keeps_every_pair_and_skips_null_keys(spark):
+    from roadlens.operators.joins import unit_key_join
+
+    left = random_side(spark, 77, 25)
+    right = random_side(spark, 78, 25).withColumnRenamed("attr", "attr_r")
+    joined = unit_key_join(left, right, ["CRASH_ID", "UNIT_NBR"])
+    assert joined.where("CRASH_ID IS NULL OR UNIT_NBR IS NULL").count() == 0
+    counted = total_fanout([(left, ()), (right, ())], ["CRASH_ID", "UNIT_NBR"]).collect()[0][0]
+    assert joined.count() == counted
