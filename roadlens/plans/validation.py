@@ -60,32 +60,34 @@ def row_hash(df: DataFrame) -> F.Column:
 def table_checks(table: str, df: DataFrame) -> list[DataFrame]:
     """Null-id, repeat and (for keyed tables) key-conflict counts of one table.
 
-    One narrow aggregate per table, rows per (NULL-id flag, key, row hash),
-    feeds the null, repeat and key counts.  Every consumer reads the same
-    columns of it and tests NULL keys only above its own aggregate, so the
-    plans below stay identical and Spark shuffles the aggregate once and
-    reuses that exchange.  Only rows whose hash repeats are grouped by all
-    columns.
+    NULL crash ids are counted from the ``CRASH_ID`` column alone.  Rows are
+    counted per row hash (per key and row hash for keyed tables); the
+    per-hash and per-key counts read the same columns of that one aggregate,
+    so Spark shuffles it once and reuses the exchange.  Only rows whose hash
+    repeats are grouped by all columns.
     """
     columns = df.columns
     key = IMPLIED_KEYS.get(table, [])
     hashed = df.select(*columns, row_hash(df).alias(_HASH))
-    narrow = hashed.groupBy(F.col("CRASH_ID").isNull().alias("_null_id"), *key, _HASH).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    rows = F.count(F.lit(1)).alias("_rows")
+    if key:
+        narrow = hashed.groupBy(*key, _HASH).agg(rows)
+        per_hash = narrow.groupBy(_HASH).agg(F.sum("_rows").alias("_rows"))
+    else:
+        narrow = None
+        per_hash = hashed.groupBy(_HASH).agg(rows)
 
-    per_hash = narrow.groupBy(_HASH).agg(F.sum("_rows").alias("_rows"))
     repeated_hashes = per_hash.where(F.col("_rows") >= 2).select(_HASH)
     possible_copies = hashed.join(repeated_hashes, _HASH, "left_semi")
     copy_groups = possible_copies.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
-    null_ids = narrow.agg(F.sum(F.when(F.col("_null_id"), F.col("_rows"))).alias("_null_ids"))
+    null_ids = df.agg(F.count_if(F.col("CRASH_ID").isNull()).alias("_null_ids"))
     copies = copy_groups.agg(F.sum(F.col("_copies") - 1).alias("_exact_repeats"))
     checks = [
         _result(table, "null_crash_id", null_ids, "_null_ids"),
         _result(table, "repeated_row", copies, "_exact_repeats"),
     ]
-    if key:
+    if narrow is not None:
         per_key = narrow.groupBy(*key).agg(
             F.min(_HASH).alias("_lo"), F.max(_HASH).alias("_hi"), F.sum("_rows").alias("_rows")
         )
