@@ -327,3 +327,53 @@ def test_fatal_units_by_licence_restriction(spark):
     )
     got = sorted(tuple(x) for x in breakdowns.fatal_units_by_licence_restriction(u, r).collect())
     assert got == [("NONE", 1, 0), ("WITH CORRECTIVE LENSES", 2, 1)]
+
+
+def test_table_validation_counts(spark):
+    from roadlens.plans.validation import crash_table_validation
+    from roadlens.sources.schemas import ENDORSEMENTS, RESTRICTIONS
+
+    u = units(
+        spark,
+        unit(1, 1, VEH_MAKE_ID="A"),
+        unit(1, 1, VEH_MAKE_ID="A"),
+        unit(1, 1, VEH_MAKE_ID="A"),
+        unit(1, 2, VEH_MAKE_ID="A"),
+        unit(1, 2, VEH_MAKE_ID="B"),
+        unit(1, None, VEH_MAKE_ID="A"),
+        unit(1, None, VEH_MAKE_ID="B"),
+        unit(None, 3, VEH_MAKE_ID=None),
+        unit(None, 3, VEH_MAKE_ID=None),
+    )
+    p = persons(
+        spark,
+        {**person(1, 1), "PRSN_NBR": 1, "PRSN_GNDR_ID": "MALE"},
+        {**person(1, 1), "PRSN_NBR": 1, "PRSN_GNDR_ID": "FEMALE"},
+        {**person(1, 1), "PRSN_NBR": None, "PRSN_GNDR_ID": "MALE"},
+        {**person(1, 1), "PRSN_NBR": None, "PRSN_GNDR_ID": "FEMALE"},
+        {**person(9, 9), "PRSN_NBR": 1},
+    )
+    c = charges(spark, {"CRASH_ID": 1, "UNIT_NBR": 1, "CHARGE": "X"}, {"CRASH_ID": 1, "UNIT_NBR": 7, "CHARGE": "X"})
+    d = damages(spark, {"CRASH_ID": None, "DAMAGED_PROPERTY": None}, {"CRASH_ID": None, "DAMAGED_PROPERTY": None})
+    e = spark.createDataFrame([(1, 1, "NONE"), (1, None, "NONE")], ENDORSEMENTS)
+    r = spark.createDataFrame([(2, 1, "NONE")], RESTRICTIONS)
+    tables = {
+        "crash_units": u,
+        "crash_persons": p,
+        "crash_charges": c,
+        "crash_damages": d,
+        "driver_endorsements": e,
+        "driver_restrictions": r,
+    }
+    got = {(row.table_name, row.rule): row.rows for row in crash_table_validation(tables).collect()}
+    assert len(got) == 18
+    assert got[("crash_units", "null_crash_id")] == 2
+    assert got[("crash_units", "repeated_row")] == 3
+    assert got[("crash_units", "conflicting_key")] == 1
+    assert got[("crash_persons", "conflicting_key")] == 1
+    assert got[("crash_persons", "missing_unit")] == 1
+    assert got[("crash_charges", "missing_unit")] == 1
+    assert got[("crash_damages", "null_crash_id")] == 2
+    assert got[("crash_damages", "repeated_row")] == 1
+    assert got[("driver_endorsements", "missing_unit")] == 0
+    assert got[("driver_restrictions", "missing_unit")] == 1
