@@ -155,6 +155,9 @@ def learn_languages(
     rows = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.substring(text_col, 1, part).alias("text"))
     order = Window.partitionBy("lang").orderBy("key")
     once = rows.where("lang <> '' and text <> ''").groupBy("lang", "key").agg(F.min("text").alias("text"))
+    # A frequent language is thinned out in parts first, so that no task sees all of it.
+    parts = Window.partitionBy("lang", F.pmod("key", F.lit(64))).orderBy("key")
+    once = once.withColumn("n", F.row_number().over(parts)).where(F.col("n") <= sample_texts)
     picked = once.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_texts)
     texts: dict[str, str] = {}
     for r in picked.orderBy("lang", "key").collect():

@@ -138,19 +138,19 @@ def _any_of(terms: Column) -> Column:
 
 
 def _with_terms(docs: DataFrame, id_col: str, text_col: str, limits: Disclosure) -> DataFrame:
-    """Adds ``_removed`` and ``_generalised``: the revealing terms of each text, null where there are none."""
+    """Adds ``_terms_removed`` and ``_terms_generalised``: the revealing terms of each text, null where there are none."""
     terms = stored(revealing_terms(docs, text_col, limits), "revealing-terms")
     none = F.lit(None).cast("array<string>")
     if terms.isEmpty():
-        return docs.withColumns({"_removed": none, "_generalised": none})
+        return docs.withColumns({"_terms_removed": none, "_terms_generalised": none})
     words = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("term")).join(terms, "term")
     removed = F.col("told") >= limits.remove
     own = words.groupBy("_id").agg(
-        F.collect_set(F.when(removed, F.col("term"))).alias("_removed"), F.collect_set(F.when(~removed, F.col("term"))).alias("_generalised")
+        F.collect_set(F.when(removed, F.col("term"))).alias("_terms_removed"), F.collect_set(F.when(~removed, F.col("term"))).alias("_terms_generalised")
     )
     own = stored(own, "terms-of-texts")
-    joined = docs.join(own, docs[id_col].eqNullSafe(own["_id"]), "left").drop("_id")
-    return joined.withColumns({c: F.when(F.size(c) > 0, F.col(c)) for c in ("_removed", "_generalised")})
+    joined = docs.join(own, docs[id_col].eqNullSafe(own["_id"]), "left").drop(own["_id"])
+    return joined.withColumns({c: F.when(F.size(c) > 0, F.col(c)) for c in ("_terms_removed", "_terms_generalised")})
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
@@ -163,8 +163,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows = _with_terms(rows, "_key", "_text", limits)
     text, none = F.col("_text"), F.array().cast(SPANS)
-    removed = F.coalesce(_spans(text, _any_of(F.col("_removed")), "removed", len(KINDS)), none)
-    generalised = F.coalesce(_spans(text, _any_of(F.col("_generalised")), "generalised", len(KINDS) + 1), none)
+    removed = F.coalesce(_spans(text, _any_of(F.col("_terms_removed")), "removed", len(KINDS)), none)
+    generalised = F.coalesce(_spans(text, _any_of(F.col("_terms_generalised")), "generalised", len(KINDS) + 1), none)
     return rows.select(F.col("_key").alias(id_col), personal_spans(text).alias("personal"), F.array_sort(F.concat(removed, generalised)).alias("terms"))
 
 
@@ -176,8 +176,8 @@ def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = _with_terms(docs, id_col, text_col, limits)
     text = F.col(text_col)
-    text = F.when(F.col("_removed").isNotNull(), F.regexp_replace(text, _any_of(F.col("_removed")), F.lit(""))).otherwise(text)
-    text = F.when(F.col("_generalised").isNotNull(), F.regexp_replace(text, _any_of(F.col("_generalised")), F.lit("[TERM]"))).otherwise(text)
+    text = F.when(F.col("_terms_removed").isNotNull(), F.regexp_replace(text, _any_of(F.col("_terms_removed")), F.lit(""))).otherwise(text)
+    text = F.when(F.col("_terms_generalised").isNotNull(), F.regexp_replace(text, _any_of(F.col("_terms_generalised")), F.lit("[TERM]"))).otherwise(text)
     rows = rows.withColumn(text_col, text)
     for kind in KINDS:
         rows = rows.withColumn(text_col, _masked(F.col(text_col), kind))

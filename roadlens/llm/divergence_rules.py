@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.storage import stored
 from roadlens.llm.text_profile import CLASSES, SYMBOL, WORD, character_classes, repeated_lines, repeated_words
 
 #: Counts that a task keeps before it passes them on.
@@ -88,7 +89,8 @@ def learn_references(
         yield _rows(held)
 
     known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    counts = known.mapInPandas(count, "lang string, word string, class int, n long").groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
+    counts = known.mapInPandas(count, "lang string, word string, class int, n long")
+    counts = stored(counts.groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-counts")
     total = counts.where("class is null").groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= least_words)
     largest = {r["lang"]: r["total"] for r in total.orderBy(F.desc("total"), "lang").limit(languages).collect()}
     frequent = Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tiktoken import Encoding
 
 from roadlens.llm.storage import stored
 
@@ -27,84 +28,32 @@ PIECES = T.ArrayType(
         ]
     )
 )
-#: Distinct words whose ids a worker remembers.
-WORDS_REMEMBERED = 1_000_000
-#: Marks that close a word and are tokens of their own there.
-MARKS = (",", ".")
-#: Stands for a word that has to be encoded with its neighbours.
-NOT_ALONE = b""
+#: How byte-level BPE splits a text before it merges bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps of the non-negative fit; its cost does not depend on the number of documents.
 FIT_STEPS = 400
+#: Shares of the fitted repeats that are tried.
+SHARES_TAKEN = (1.0, 0.9, 0.5)
 #: Pieces that are numbered together within one length.
-PIECES_PER_BUCKET = 200_000
+PIECES_PER_BUCKET = 50_000
 
 
-class WordEncoder:
-    """Token ids of whole texts from a byte-level BPE file, remembering the ids of words.
+@lru_cache(maxsize=2)
+def byte_encoder(tokenizer_file: str) -> Encoding:
+    """The byte-level BPE of a tokenizers file, run by tiktoken, which encodes the same ids several times faster.
 
-    Byte-level BPE never joins two words, nor a line break with a word, so a text's ids are those of
-    its words put together.  Texts with runs of white space are encoded whole.
+    Its vocabulary numbers the tokens in the order of the merges, so the ids are the merge ranks.
+    Strings of special tokens in a text are encoded as those tokens, as tokenizers does by default.
     """
-
-    def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._line_break = self._encode(["\n"])[0]
-        self._known = {"\n": self._line_break}
-        self._marks = dict(zip(MARKS, self._encode(list(MARKS)), strict=True))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Unsigned 32-bit ids of each text, lowest byte first."""
-        if len(self._known) > WORDS_REMEMBERED:
-            self._known = {"\n": self._line_break}
-        known = self._known.get
-        words = [_words(t) for t in texts]
-        found = [list(map(known, ws)) for ws in words]
-        self._learn({w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None})
-        out: list[bytes] = []
-        for text, ws, ids in zip(texts, words, found, strict=True):
-            ids = list(map(known, ws)) if None in ids else ids
-            out.append(self._encode([text])[0] if NOT_ALONE in ids else b"".join(ids))
-        return out
-
-    def _learn(self, new: set[str]) -> None:
-        closed = {w for w in new if w[-1:] in MARKS and _ends_in_letter(w[:-1])}
-        bare = ({w[:-1] for w in closed} - self._known.keys()) | (new - closed)
-        plain = [w for w in bare if _stands_alone(w)]
-        self._known.update(dict.fromkeys(bare, NOT_ALONE))
-        self._known.update(zip(plain, self._encode(plain), strict=True))
-        self._known.update({w: self._known[w[:-1]] + self._marks[w[-1]] for w in closed})
-
-
-def _words(text: str) -> list[str]:
-    words: list[str] = []
-    for n, line in enumerate(text.split("\n")):
-        if n:
-            words.append("\n")
-        first, *rest = line.split(" ")
-        words.append(first)
-        words += [" " + w for w in rest]
-    return words
-
-
-def _stands_alone(word: str) -> bool:
-    core = word[1:] if word[:1] == " " else word
-    return core != "" and not core[0].isspace() and not core[-1].isspace()
-
-
-def _ends_in_letter(word: str) -> bool:
-    """Whether a closing mark after ``word`` is always a token of its own."""
-    return word[-1:].isalpha() and word[-1] < "\u0250" and _stands_alone(word)
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        held = json.load(file)
+    # The file shows bytes that are not printable as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in held["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in held["model"]["vocab"].items() if token not in special}
+    return Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces_of(ids: bytes, capacity: int, with_ids: bool) -> list[tuple]:
@@ -143,13 +92,9 @@ def pack_documents(
 
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
-        encode = _encoder(tokenizer_file)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        out = []
-        for at in range(0, len(texts), 256):
-            batch = ["" if t is None else t for t in texts.iloc[at : at + 256]]
-            out += [pieces_of(ids + end, capacity, with_ids) for ids in encode(batch)]
-        return pd.Series(out, dtype=object)
+        encoder = byte_encoder(tokenizer_file)
+        ids = (np.array([*encoder.encode(t or "", allowed_special="all"), end_id], dtype="<u4") for t in texts)
+        return pd.Series([pieces_of(i.tobytes(), capacity, with_ids) for i in ids], dtype=object)
 
     pieces = stored(docs.select(F.col(id_col).alias("_id"), F.inline(cut(F.col(text_col)))), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -198,24 +143,31 @@ def plan_packing(counts: dict[int, int], capacity: int) -> PackingPlan:
 
     Patterns of up to three lengths that fill a sequence exactly are fitted to the
     histogram by non-negative least squares; the rounded repeats are taken as far as pieces
-    last, and what is left is packed best fit, longest first.
+    last, and what is left is packed best fit, longest first.  Some histograms pack
+    better when part of each repeat is left to the second step, so the shares of
+    :data:`SHARES_TAKEN` are tried and the plan with the fewest sequences wins.
     """
-    left = np.zeros(capacity + 1, dtype=np.int64)
+    held = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
-        left[length] = n
-    groups: list[tuple[tuple[int, ...], int]] = []
-    patterns = full_patterns(np.flatnonzero(left), capacity)
-    if len(patterns):
-        repeats = fit_repeats(patterns, left)
-        for i in np.argsort(-repeats, kind="stable"):
-            lengths = [int(x) for x in patterns[i] if x]
-            n = min([int(repeats[i]), *(int(left[x]) // lengths.count(x) for x in set(lengths))])
-            if n > 0:
-                groups.append((tuple(lengths), n))
-                for x in lengths:
-                    left[x] -= n
-    groups += best_fit(left, capacity)
-    return _runs(groups, capacity)
+        held[length] = n
+    patterns = full_patterns(np.flatnonzero(held), capacity)
+    repeats = fit_repeats(patterns, held) if len(patterns) else np.empty(0, dtype=np.int64)
+    plans = [_take_patterns(patterns, np.ceil(repeats * share).astype(np.int64), held, capacity) for share in SHARES_TAKEN]
+    return _runs(min(plans, key=lambda groups: sum(n for _, n in groups)), capacity)
+
+
+def _take_patterns(patterns: np.ndarray, repeats: np.ndarray, held: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Groups of equal sequences: their lengths and how many there are."""
+    left, groups = held.copy(), []
+    order = np.argsort(-repeats, kind="stable")
+    for i in order[: np.count_nonzero(repeats)]:
+        lengths = [int(x) for x in patterns[i] if x]
+        n = min([int(repeats[i]), *(int(left[x]) // lengths.count(x) for x in set(lengths))])
+        if n > 0:
+            groups.append((tuple(lengths), n))
+            for x in lengths:
+                left[x] -= n
+    return groups + best_fit(left, capacity)
 
 
 def full_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:

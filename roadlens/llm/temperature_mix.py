@@ -48,46 +48,44 @@ def mix_sources(
     source of its own; rows without tokens are read once in every whole pass.  An empty table gives an empty mix.
     ``docs`` must not have columns of these two names.
     """
-    rows = docs.withColumn("_tokens", word_count("text") if tokens is None else tokens.cast("long"))
-    rows = rows.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]))
-    source = F.col(f"`{source_col}`").alias("_source")
-    sizes = stored(rows.groupBy(source).agg(F.sum("_tokens").alias("_size")), "mix-sources").where(F.col("_size") > 0)
-    plan = _plan(sizes, budget_tokens, max_repeats, least_entropy)
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / block_tokens))
-    joined = rows.join(plan, _same_source(source_col), "left").drop("_source")
-    joined = joined.withColumn("_block", F.pmod("_key", F.coalesce(blocks, F.lit(1))))
-    whole = F.when(F.col("_size").isNull(), 1).otherwise(F.floor("_repeats").cast("int"))
-    every = joined.where(whole > 0).withColumn("_pass", F.explode(F.sequence(F.lit(0), whole - 1)))
-    last = _last_pass(joined.where(F.col("_repeats") > F.floor("_repeats")).withColumn("_pass", F.floor("_repeats").cast("int")), source_col)
-    place = (F.col("_pass") + F.pmod(F.xxhash64("_block", "_pass"), F.lit(1 << 20)) / (1 << 20)) / F.coalesce("_repeats", F.lit(1.0))
-    mixed = every.unionByName(last).withColumn("_position", F.least(place, F.lit(1.0)))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], "_pass", "_position")
-
-
-def _same_source(source_col: str) -> Column:
-    return F.col(f"`{source_col}`").eqNullSafe(F.col("_source"))
-
-
-def _last_pass(rows: DataFrame, source_col: str) -> DataFrame:
+    # The input row travels as one struct, so that its columns cannot clash with those of the plan.
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(
+        F.struct(*columns).alias("row"),
+        F.col(f"`{source_col}`").alias("source"),
+        (word_count("text") if tokens is None else tokens).cast("long").alias("tokens"),
+        F.xxhash64(F.lit(seed), *columns).alias("key"),
+    )
+    sizes = stored(rows.groupBy("source").agg(F.sum("tokens").alias("size")), "mix-sources").where(F.col("size") > 0)
+    plan = _plan(sizes, budget_tokens, max_repeats, least_entropy).withColumnRenamed("source", "planned")
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").drop("planned")
+    joined = joined.withColumn("repeats", F.coalesce("repeats", F.lit(1.0)))
+    joined = joined.withColumn("block", F.pmod("key", F.coalesce(F.ceil(F.col("size") / block_tokens), F.lit(1))))
+    whole = F.floor("repeats").cast("int")
+    every = joined.where(whole > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), whole - 1)))
+    mixed = every.unionByName(_last_pass(joined.where(F.col("repeats") > whole).withColumn("pass", whole)))
+    place = (F.col("pass") + F.pmod(F.xxhash64("block", "pass"), F.lit(1 << 20)) / (1 << 20)) / F.col("repeats")
+    return mixed.select("row.*", F.col("pass").alias("_pass"), F.least(place, F.lit(1.0)).alias("_position"))
+
+
+def _last_pass(rows: DataFrame) -> DataFrame:
     """Rows of the blocks, in this pass's order, that the rest of each source's budget reaches."""
-    order = F.xxhash64("_block", "_pass")
-    blocks = rows.groupBy(F.col(f"`{source_col}`").alias("_source"), "_block", "_pass", "_repeats", "_size").agg(F.sum("_tokens").alias("_in_block"))
-    before = Window.partitionBy("_source").orderBy(order, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    rest = (F.col("_repeats") - F.floor("_repeats")) * F.col("_size")
-    reached = blocks.withColumn("_room", rest - F.coalesce(F.sum("_in_block").over(before), F.lit(0)))
-    reached = stored(reached.where("_room > 0").select("_source", F.col("_block").alias("_reached"), "_room", "_in_block"), "mix-blocks")
-    found = rows.join(reached, _same_source(source_col) & (F.col("_block") == F.col("_reached"))).drop("_source", "_reached")
-    whole = found.where("_in_block <= _room")
-    within = Window.partitionBy(F.col(f"`{source_col}`"), "_block").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    cut = found.where("_in_block > _room").withColumn("_before", F.coalesce(F.sum("_tokens").over(within), F.lit(0)))
-    return whole.unionByName(cut.where("_before < _room").drop("_before")).drop("_in_block", "_room")
+    blocks = rows.groupBy("source", "block", "pass", "repeats", "size").agg(F.sum("tokens").alias("held"))
+    before = Window.partitionBy("source").orderBy(F.xxhash64("block", "pass"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    rest = (F.col("repeats") - F.col("pass")) * F.col("size")
+    reached = blocks.withColumn("room", rest - F.coalesce(F.sum("held").over(before), F.lit(0))).where("room > 0")
+    reached = stored(reached.select(F.col("source").alias("from"), F.col("block").alias("reached"), "room", "held"), "mix-blocks")
+    found = rows.join(reached, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("reached"))).drop("from", "reached")
+    within = Window.partitionBy("source", "block").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    cut = found.where("held > room").withColumn("before", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+    return found.where("held <= room").unionByName(cut.where("before < room").drop("before")).drop("held", "room")
 
 
 def _plan(sizes: DataFrame, budget: int | None, max_repeats: float | None, least_entropy: float | None) -> DataFrame:
-    """How often each source is read: ``_source``, ``_size`` and ``_repeats``."""
-    total, smallest, largest = sizes.agg(F.sum("_size"), F.min("_size"), F.max("_size")).first()
+    """How often each source is read: ``source``, ``size`` and ``repeats``."""
+    total, smallest, largest = sizes.agg(F.sum("size"), F.min("size"), F.max("size")).first()
     if not total:
-        return sizes.withColumn("_repeats", F.lit(1.0))
+        return sizes.withColumn("repeats", F.lit(1.0))
 
     def repeats(a: float, norm: float, size: float) -> float:
         """Times a source of this size is read; with no budget the largest source, which repeats least, is read once."""
@@ -101,9 +99,9 @@ def _plan(sizes: DataFrame, budget: int | None, max_repeats: float | None, least
     if max_repeats is not None:
         low = max(low, search_exponent(sizes, total, lambda a, norm, entropy: repeats(a, norm, smallest) <= max_repeats))
     norm = _sums(sizes, total, [low])[0][0]
-    share = F.col("_size") / total
-    read = F.pow(F.col("_size") / largest, F.lit(low - 1)) if budget is None else F.pow(share, F.lit(low)) * budget / norm / F.col("_size")
-    return sizes.withColumn("_repeats", F.round(read, 9))
+    share = F.col("size") / total
+    read = F.pow(F.col("size") / largest, F.lit(low - 1)) if budget is None else F.pow(share, F.lit(low)) * budget / norm / F.col("size")
+    return sizes.withColumn("repeats", F.round(read, 9))
 
 
 def search_exponent(sizes: DataFrame, total: int, holds: Callable[[float, float, float], bool]) -> float:
@@ -125,7 +123,7 @@ def search_exponent(sizes: DataFrame, total: int, holds: Callable[[float, float,
 
 def _sums(sizes: DataFrame, total: int, exponents: list[float]) -> list[tuple[float, float]]:
     """For each exponent the sum of the powered shares, and the entropy of the weights in bits."""
-    share = F.col("_size") / total
+    share = F.col("size") / total
     powers = [F.sum(F.pow(share, F.lit(a))) for a in exponents]
     logs = [F.sum(F.pow(share, F.lit(a)) * F.log(share)) for a in exponents]
     row = sizes.agg(*[c.alias(f"c{i}") for i, c in enumerate(powers + logs)]).first()
