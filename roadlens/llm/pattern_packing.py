@@ -152,7 +152,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> PackingPlan:
         held[length] = n
     patterns = full_patterns(np.flatnonzero(held), capacity)
     repeats = fit_repeats(patterns, held) if len(patterns) else np.empty(0, dtype=np.int64)
-    plans = [_take_patterns(patterns, np.ceil(repeats * share).astype(np.int64), held, capacity) for share in SHARES_TAKEN]
+    plans = [_take_patterns(patterns, np.floor(repeats * share).astype(np.int64), held, capacity) for share in SHARES_TAKEN]
     return _runs(min(plans, key=lambda groups: sum(n for _, n in groups)), capacity)
 
 
