@@ -1,53 +1 @@
 """Column expressions used by the analyses; all are built-in Spark functions."""
-
-from roadlens.functions.predicates import (
-    BODY_STYLE_PLACEHOLDERS,
-    CAR_BODY_STYLES,
-    ETHNICITY_PLACEHOLDERS,
-    LICENSED_DRIVER_TYPES,
-    PLATE_STATE_PLACEHOLDERS,
-    COLOUR_PLACEHOLDERS,
-    is_car,
-    is_killed_driver_without_airbag,
-    is_known_body_style,
-    is_known_ethnicity,
-    is_licensed_class,
-    is_licensed_driver,
-    is_plausible_vin,
-    is_recorded_non_female,
-    is_two_wheeler,
-    key_not_null,
-)
-from roadlens.functions.text import (
-    contains_text,
-    damage_level,
-    first_digit_run,
-    format_key_count,
-    is_severe_damage,
-    parse_age,
-)
-
-__all__ = [
-    "BODY_STYLE_PLACEHOLDERS",
-    "CAR_BODY_STYLES",
-    "COLOUR_PLACEHOLDERS",
-    "ETHNICITY_PLACEHOLDERS",
-    "LICENSED_DRIVER_TYPES",
-    "PLATE_STATE_PLACEHOLDERS",
-    "contains_text",
-    "damage_level",
-    "first_digit_run",
-    "format_key_count",
-    "is_car",
-    "is_killed_driver_without_airbag",
-    "is_known_body_style",
-    "is_known_ethnicity",
-    "is_licensed_class",
-    "is_licensed_driver",
-    "is_plausible_vin",
-    "is_recorded_non_female",
-    "is_severe_damage",
-    "is_two_wheeler",
-    "key_not_null",
-    "parse_age",
-]

@@ -248,6 +248,17 @@ def persons_per_unit(spark: SparkSession, extract_dir: str) -> DataFrame:
     )
 
 
+def crash_day_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Deaths, injuries, hit-and-run flag and charges of every crash in one row."""
+    return breakdowns.crash_day_summary(_units(spark, extract_dir), _charges(spark, extract_dir))
+
+
+def endorsements_by_licence_class(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Units per licence class and endorsement of their drivers."""
+    endorsements = read_table(spark, extract_dir, "driver_endorsements")
+    return breakdowns.endorsements_by_licence_class(_persons(spark, extract_dir), endorsements)
+
+
 def repeat_vehicle_crashes(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Plausible VINs seen in two or more crashes."""
     return breakdowns.repeat_vehicle_crashes(_units(spark, extract_dir))

@@ -69,30 +69,18 @@ def fanout_counts(
     ``name`` = the number of joined rows, exactly as
     ``left.join(right, keys).groupBy(...).count()`` would give.
 
-    ``selective`` names a side known to hold few keys whatever the size of
-    the extract (for example killed drivers).  Its distinct keys then filter
-    every other side before that side is aggregated.  Adaptive execution
-    broadcasts the key set once it has measured it to be small, so the large
-    sides are filtered as they are scanned instead of being shuffled whole;
-    a key set too large to broadcast is met by a shuffle join with skew
-    splitting.  For sides that hold a fixed share of all keys the filter
-    only adds a shuffle, so it is left off there.
+    ``selective`` names a side with few rows for its table (for example killed
+    drivers).  It joins as plain filtered rows instead of counts, the form from
+    which Spark can build a runtime Bloom filter (see
+    :func:`roadlens.session.recommended_conf`) that drops the other sides' rows
+    before they are shuffled.  The other sides are still counted per key first.
     """
-    prepared = list(sides)
-    counted: list[DataFrame | None] = [None] * len(prepared)
-    if selective is not None:
-        focus_df, focus_attrs = prepared[selective]
-        counted[selective] = keyed_counts(focus_df, keys, focus_attrs, f"_n{selective}")
-        focus_keys = counted[selective].select(*keys)
-        if focus_attrs:
-            focus_keys = focus_keys.distinct()
-        prepared = [
-            (df if i == selective else df.join(focus_keys, list(keys), "left_semi"), attrs)
-            for i, (df, attrs) in enumerate(prepared)
-        ]
-    for i, (df, attrs) in enumerate(prepared):
-        if counted[i] is None:
-            counted[i] = keyed_counts(df, keys, attrs, f"_n{i}")
+    counted = []
+    for i, (df, attributes) in enumerate(sides):
+        if i == selective:
+            counted.append(df.where(key_not_null(*keys)).select(*keys, *attributes, F.lit(1).alias(f"_n{i}")))
+        else:
+            counted.append(keyed_counts(df, keys, attributes, f"_n{i}"))
     joined = counted[0]
     for other in counted[1:]:
         joined = joined.join(other, list(keys), "inner")

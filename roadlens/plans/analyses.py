@@ -31,6 +31,7 @@ from roadlens.functions.predicates import (
     is_licensed_driver,
     is_recorded_non_female,
     is_two_wheeler,
+    key_not_null,
 )
 from roadlens.functions.text import contains_text, is_severe_damage
 from roadlens.operators.aggregates import (
@@ -56,10 +57,10 @@ def fatal_male_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2)
     The deaths are the unit's own ``DEATH_CNT``; the male person may have
     survived, and deaths are never added across units of a crash.
     """
-    fatal = distinct_keys(units.where(F.col("DEATH_CNT") > min_deaths), UNIT_KEY)
+    # The rare side stays a plain filtered scan: Spark can then build a Bloom filter
+    # from it that drops most male persons before they are shuffled.
+    fatal = units.where((F.col("DEATH_CNT") > min_deaths) & key_not_null(*UNIT_KEY)).select(*UNIT_KEY)
     males = persons.where(F.col("PRSN_GNDR_ID") == "MALE")
-    # Units with that many deaths are rare: their keys filter the male persons,
-    # so the large person side is never shuffled whole.
     males_on_fatal_units = males.join(fatal, UNIT_KEY, "left_semi")
     return distinct_keys(males_on_fatal_units, UNIT_KEY)
 
@@ -92,10 +93,10 @@ def frequent_colour_state_units(
     within the common colours); ``NA`` colours and placeholder states are
     not ranked.  Repeated unit rows stay repeated.
     """
-    by_colour = keep_frequent_values(units, "VEH_COLOR_ID", colours, COLOUR_PLACEHOLDERS)
-    return keep_frequent_values(
-        by_colour, "VEH_LIC_STATE_ID", states, PLATE_STATE_PLACEHOLDERS, population=units
-    )
+    # Both lists come from one small table of pair counts, so units are read twice, not three times.
+    pairs = units.groupBy("VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(F.count("*").alias("_rows"))
+    by_colour = keep_frequent_values(units, "VEH_COLOR_ID", colours, COLOUR_PLACEHOLDERS, pairs, "_rows")
+    return keep_frequent_values(by_colour, "VEH_LIC_STATE_ID", states, PLATE_STATE_PLACEHOLDERS, pairs, "_rows")
 
 
 def speed_charges(charges: DataFrame) -> DataFrame:
@@ -180,8 +181,7 @@ def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> D
     """
     cars = units.where(is_car())
     drivers = persons.where(is_killed_driver_without_airbag())
-    # Killed drivers are few even in huge extracts: their unit keys filter the cars
-    # before the car side is aggregated and shuffled.
+    # Killed drivers are few among persons, so their keys can filter the cars before the shuffle.
     pairs = fanout_counts(
         [(cars, ["VEH_MAKE_ID"]), (drivers, [])], UNIT_KEY, name="total_crashes", selective=1
     )

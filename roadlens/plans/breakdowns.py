@@ -21,7 +21,7 @@ from roadlens.functions.predicates import (
     is_two_wheeler,
 )
 from roadlens.functions.text import contains_text, damage_level, is_severe_damage
-from roadlens.operators.aggregates import add_measures, group_count, group_sums
+from roadlens.operators.aggregates import add_measures, group_count, group_count_non_null, group_sums
 from roadlens.operators.frequent import most_frequent
 from roadlens.operators.joins import anti_join, distinct_keys, fanout_counts, keyed_counts, semi_join
 from roadlens.operators.ranking import dense_rank_desc, top_per_group
@@ -231,3 +231,24 @@ def fatal_units_by_licence_restriction(units: DataFrame, restrictions: DataFrame
     return joined.groupBy("DRVR_LIC_RESTRIC_ID").agg(
         F.count(F.lit(1)).alias("units"), F.count("_fatal").alias("fatal_units")
     )
+
+
+def crash_day_summary(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per crash of the unit table: deaths, injuries, whether a unit fled, and charges with a text.
+
+    Both tables are counted per crash before they meet, so neither multiplies the other.
+    """
+    crashes = units.groupBy("CRASH_ID").agg(
+        F.sum("DEATH_CNT").alias("deaths"),
+        F.sum("TOT_INJRY_CNT").alias("injuries"),
+        F.coalesce(F.bool_or(F.col("VEH_HNR_FL") == "Y"), F.lit(False)).alias("hit_and_run"),
+    )
+    charged = group_count_non_null(charges, ["CRASH_ID"], "CHARGE", "charges")
+    return crashes.join(charged, "CRASH_ID", "left").withColumn("charges", F.coalesce("charges", F.lit(0)))
+
+
+def endorsements_by_licence_class(persons: DataFrame, endorsements: DataFrame) -> DataFrame:
+    """Distinct units per driver licence class and endorsement held on the same unit."""
+    drivers = persons.where((F.col("PRSN_TYPE_ID") == "DRIVER") & key_not_null(*UNIT_KEY)).select(*UNIT_KEY, "DRVR_LIC_CLS_ID").distinct()
+    held = endorsements.where(key_not_null(*UNIT_KEY)).select(*UNIT_KEY, "DRVR_LIC_ENDORS_ID").distinct()
+    return drivers.join(held, UNIT_KEY).groupBy("DRVR_LIC_CLS_ID", "DRVR_LIC_ENDORS_ID").agg(F.count("*").alias("units"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlens.functions.text import format_key_count
 from roadlens.plans import analyses
-from roadlens.sources.csv import read_delimited, write_single_csv
+from roadlens.sources.csv import read_delimited, read_single_column, write_single_csv
 from roadlens.sources.extract import read_table
 from roadlens.sources.schemas import TABLE_SCHEMAS
 
@@ -173,6 +173,8 @@ def write_report(report: Report, folder: str) -> None:
 
 def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a written report back with its report schema."""
+    if len(schema.fields) == 1:
+        return read_single_column(spark, folder, schema.fields[0])
     return read_delimited(spark, folder, schema)
 
 

@@ -11,13 +11,9 @@ rows that break what the schemas imply, one result row per (table, rule):
 * ``missing_unit``    -- rows with a complete unit key that no unit row has
   (persons, charges, endorsements, restrictions).
 
-Comparing whole rows exactly would mean shuffling every column of every
-row.  Instead each row is first reduced to a 64-bit hash of all its
-columns: equal rows have equal hashes, so a row whose hash occurs once
-repeats nothing, and a key whose rows carry two different hashes certainly
-has two different rows.  Only rows whose hash occurs more than once are
-then compared column by column, which keeps the counts exact while the
-wide shuffle is limited to possible copies.
+Equal rows are counted once per table by grouping on all columns; every other
+number of the table is derived from those groups, so a table is scanned and
+shuffled whole only once.
 """
 
 from __future__ import annotations
@@ -38,69 +34,20 @@ IMPLIED_KEYS = {"crash_units": UNIT_KEY, "crash_persons": PERSON_KEY}
 # Tables whose rows point at a unit.
 UNIT_REFERENCING_TABLES = ["crash_persons", "crash_charges", "driver_endorsements", "driver_restrictions"]
 
-_HASH = "_row_hash"
 
-
-def _result(table: str, rule: str, counted: DataFrame, column: str) -> DataFrame:
-    return counted.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("rows"),
-    )
-
-
-def row_hash(df: DataFrame) -> F.Column:
-    """A 64-bit hash of all columns of a row; NULLs are marked so their position counts."""
-    parts = []
-    for name in df.columns:
-        parts.extend([F.col(name).isNull(), F.col(name)])
-    return F.xxhash64(*parts)
-
-
-def table_checks(table: str, df: DataFrame) -> list[DataFrame]:
-    """Null-id, repeat and (for keyed tables) key-conflict counts of one table.
-
-    NULL crash ids are counted from the ``CRASH_ID`` column alone.  Rows are
-    counted per row hash (per key and row hash for keyed tables); the
-    per-hash and per-key counts read the same columns of that one aggregate,
-    so Spark shuffles it once and reuses the exchange.  Only rows whose hash
-    repeats are grouped by all columns.
-    """
-    columns = df.columns
-    key = IMPLIED_KEYS.get(table, [])
-    hashed = df.select(*columns, row_hash(df).alias(_HASH))
-    rows = F.count(F.lit(1)).alias("_rows")
-    if key:
-        narrow = hashed.groupBy(*key, _HASH).agg(rows)
-        per_hash = narrow.groupBy(_HASH).agg(F.sum("_rows").alias("_rows"))
-    else:
-        narrow = None
-        per_hash = hashed.groupBy(_HASH).agg(rows)
-
-    repeated_hashes = per_hash.where(F.col("_rows") >= 2).select(_HASH)
-    possible_copies = hashed.join(repeated_hashes, _HASH, "left_semi")
-    copy_groups = possible_copies.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-    null_ids = df.agg(F.count_if(F.col("CRASH_ID").isNull()).alias("_null_ids"))
-    copies = copy_groups.agg(F.sum(F.col("_copies") - 1).alias("_exact_repeats"))
-    checks = [
-        _result(table, "null_crash_id", null_ids, "_null_ids"),
-        _result(table, "repeated_row", copies, "_exact_repeats"),
-    ]
-    if narrow is not None:
-        per_key = narrow.groupBy(*key).agg(
-            F.min(_HASH).alias("_lo"), F.max(_HASH).alias("_hi"), F.sum("_rows").alias("_rows")
-        )
-        copy_variants = (
-            copy_groups.where(key_not_null(*key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
-        )
-        different_rows = (F.col("_lo") != F.col("_hi")) | F.coalesce(F.col("_variants") >= 2, F.lit(False))
-        conflicting = F.when(key_not_null(*key), different_rows & (F.col("_rows") >= 2)).otherwise(False)
-        conflicts = (
-            per_key.join(copy_variants, key, "left").where(conflicting).agg(F.count(F.lit(1)).alias("_conflicts"))
-        )
-        checks.append(_result(table, "conflicting_key", conflicts, "_conflicts"))
-    return checks
+def table_checks(table: str, df: DataFrame) -> DataFrame:
+    """Null-id, repeat and (for keyed tables) key-conflict counts of one table, one row per rule."""
+    key = IMPLIED_KEYS.get(table, ["CRASH_ID"])
+    variants = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    keys = variants.groupBy(*key).agg(F.count("*").alias("_variants"), F.sum("_copies").alias("_rows"))
+    rules = {
+        "null_crash_id": F.sum(F.when(F.col("CRASH_ID").isNull(), F.col("_rows"))),
+        "repeated_row": F.sum(F.col("_rows") - F.col("_variants")),
+    }
+    if table in IMPLIED_KEYS:
+        rules["conflicting_key"] = F.count_if(key_not_null(*key) & (F.col("_variants") >= 2))
+    found = [F.struct(F.lit(rule).alias("rule"), F.coalesce(n, F.lit(0)).cast("bigint").alias("rows")) for rule, n in rules.items()]
+    return keys.agg(F.array(*found).alias("_found")).select(F.lit(table).alias("table_name"), F.inline("_found"))
 
 
 def crash_table_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,9 +59,8 @@ def crash_table_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     results: list[DataFrame] = []
     units = tables["crash_units"]
     for table, df in tables.items():
-        results.extend(table_checks(table, df))
+        results.append(table_checks(table, df))
         if table in UNIT_REFERENCING_TABLES:
             dangling = anti_join(df.where(key_not_null(*UNIT_KEY)).select(*UNIT_KEY), units, UNIT_KEY)
-            missing = dangling.agg(F.count(F.lit(1)).alias("_missing"))
-            results.append(_result(table, "missing_unit", missing, "_missing"))
+            results.append(dangling.agg(F.lit(table).alias("table_name"), F.lit("missing_unit").alias("rule"), F.count("*").alias("rows")))
     return reduce(DataFrame.unionByName, results)

@@ -27,6 +27,9 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": "256MB",
         "spark.sql.parquet.filterPushdown": "true",
+        # Lets a rare side of any table size filter the large side before its shuffle.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
     }
 
 

@@ -25,6 +25,7 @@ from roadlens.sources.schemas import NON_NULL_CRASH_ID_TABLES, TABLE_SCHEMAS
 STATUS = "status"
 STORED = "stored"
 SET_ASIDE = "set_aside"
+TORN = "_torn_line"
 
 
 def _with_status(schema: StructType) -> StructType:
@@ -36,18 +37,19 @@ def stored_table_path(table_dir: str, table: str) -> str:
 
 
 def classify_rows(df: DataFrame, table: str) -> DataFrame:
-    """Add the ``status`` column: rows missing a declared non-null crash id are set aside."""
-    if table in NON_NULL_CRASH_ID_TABLES:
-        status = F.when(F.col("CRASH_ID").isNull(), F.lit(SET_ASIDE)).otherwise(F.lit(STORED))
-    else:
-        status = F.lit(STORED)
-    return df.withColumn(STATUS, status)
+    """Add the ``status`` column: rows missing a declared non-null crash id, and torn rows, are set aside."""
+    rejected = F.col("CRASH_ID").isNull() if table in NON_NULL_CRASH_ID_TABLES else F.lit(False)
+    if TORN in df.columns:
+        rejected = rejected | F.col(TORN).isNotNull()
+    return df.withColumn(STATUS, F.when(rejected, SET_ASIDE).otherwise(STORED)).drop(TORN)
 
 
 def store_table(df: DataFrame, table_dir: str, table: str) -> str:
     """Write one table, replacing its folder; returns the folder."""
     path = stored_table_path(table_dir, table)
-    classify_rows(df, table).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+    # Static: a session's dynamic mode would keep set-aside rows of an earlier run.
+    writer = classify_rows(df, table).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(STATUS).parquet(path)
     return path
 
 
@@ -56,15 +58,18 @@ def ingest_csv_extract(
     csv_paths: Mapping[str, str],
     table_dir: str,
     sep: str = ",",
+    multi_line: bool = False,
 ) -> dict[str, str]:
     """Read each table's CSV file by its declared schema and store it under ``table_dir``.
 
     ``csv_paths`` maps table names (``crash_units``, ``crash_persons``, ...)
     to header CSV files or folders.  Returns table name -> stored folder.
+    Text with line breaks needs ``multi_line``; without it the rows that such
+    text is torn into are set aside, not stored cut.
     """
     stored = {}
     for table, path in csv_paths.items():
-        df = read_delimited(spark, path, TABLE_SCHEMAS[table], sep=sep)
+        df = read_delimited(spark, path, TABLE_SCHEMAS[table], sep=sep, multi_line=multi_line, torn_as=TORN)
         stored[table] = store_table(df, table_dir, table)
     return stored
 

@@ -21,11 +21,13 @@ def read_landed_units(
     landing_dir: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A streaming DataFrame of the unit rows of files landing in ``landing_dir``.
 
     ``fmt`` is ``parquet`` or ``csv`` (header CSV bound by position to the
-    declared units schema, read like :func:`roadlens.sources.csv.read_delimited`).
+    declared units schema, read like :func:`roadlens.sources.csv.read_delimited`);
+    ``multi_line`` allows line breaks in CSV text.
     """
     reader = spark.readStream.schema(UNITS)
     if max_files_per_trigger:
@@ -35,6 +37,7 @@ def read_landed_units(
     if fmt == "csv":
         return (
             reader.option("header", True)
+            .option("multiLine", multi_line)
             .option("enforceSchema", True)
             .option("quote", '"')
             .option("escape", '"')
@@ -55,6 +58,8 @@ def start_units_ingest(
     fmt: str = "parquet",
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Start appending landed unit files to the Parquet table at ``table_dir``.
 
@@ -62,8 +67,10 @@ def start_units_ingest(
     micro-batches as needed, and stops; otherwise it runs continuously,
     every ``processing_time`` when given.  Restarting with the same
     ``checkpoint_dir`` resumes where the last committed batch ended.
+    ``max_files_per_trigger`` keeps the batches of a large backlog small, and
+    ``multi_line`` reads CSV text that holds line breaks.
     """
-    stream = read_landed_units(spark, landing_dir, fmt)
+    stream = read_landed_units(spark, landing_dir, fmt, max_files_per_trigger, multi_line)
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from roadlens import jobs
+from roadlens.session import recommended_conf
 from tests.test_against_sql import QUERIES
 
 PLAN_QUERIES = sorted(QUERIES)
@@ -59,4 +62,22 @@ def test_top_k_plans_without_a_full_sort(spark, data_dir):
 
 def test_frequent_value_lists_are_broadcast(spark, data_dir):
     plan = executed_plan(jobs.speeding_makes(spark, str(data_dir / "sf0.001")))
-    assert plan.count("BroadcastHashJoin LeftSemi") >= 2 or plan.count("LeftSemi") >= 2
+    assert len(re.findall("BroadcastHashJoin .*LeftSemi", plan)) >= 2
+
+
+def test_rare_sides_filter_large_sides_before_the_shuffle(spark, data_dir):
+    settings = recommended_conf(8) | {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        for query in (jobs.male_fatal_crashes, jobs.fatal_no_airbag_makes):
+            plan = query(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+            assert "might_contain" in plan
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
