@@ -113,18 +113,24 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure
     entity = F.when(F.col("span.kind").isin("card", "phone"), _digits(F.col("span.match"))).otherwise(F.lower("span.match"))
     near = mentions.select(F.xxhash64(entity).alias("entity"), F.array_sort(F.array_distinct(near)).alias("terms"))
     near = stored(near.groupBy("entity", "terms").agg(F.count("*").alias("mentions")), "entity-contexts")
-    together = near.select("entity", "mentions", F.explode("terms").alias("term")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("contexts"), F.sum("mentions").alias("together"))
-    together = stored(together.where(F.col("contexts") >= limits.least_contexts), "entity-terms")
-    if together.isEmpty():
-        return together.select("term", F.lit(0.0).alias("told"))
-    total = rows.count()
-    spread = rows.select(F.explode(F.array_distinct(_terms(F.col("_text")))).alias("term")).join(together.select("term").distinct(), "term")
-    spread = spread.groupBy("term").agg(F.count("*").alias("docs"))
+    seen = near.select("entity", "mentions", F.explode("terms").alias("term"))
+    together = seen.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("mentions").alias("together"))
+    together = together.where(F.col("contexts") >= limits.least_contexts)
+    beside_any = seen.groupBy("term").agg(F.sum("mentions").alias("beside_any"))
     known = near.groupBy("entity").agg(F.sum("mentions").alias("mentioned"))
-    share = F.least(F.lit(1.0), F.col("mentioned") / F.lit(total + 1))
-    given = F.least(F.lit(1.0), F.col("together") / F.col("docs"))
-    judged = together.join(spread, "term").join(known, "entity").withColumn("told", 1 - F.log2(given) / F.log2(share))
+    single_out = F.log2(F.least(F.lit(1.0), F.col("mentioned") / F.lit(rows.count() + 1)))
+
+    def told(occurrences: Column) -> Column:
+        return 1 - F.log2(F.least(F.lit(1.0), F.col("together") / occurrences)) / single_out
+
+    # Words that stand beside many entities cannot reveal one, however often they occur elsewhere.
+    likely = together.join(beside_any, "term").join(known, "entity").where(told(F.col("beside_any")) >= limits.generalise)
+    likely = stored(likely, "likely-terms")
+    if likely.isEmpty():
+        return likely.select("term", F.lit(0.0).alias("told"))
+    spread = rows.select(F.explode(F.array_distinct(_terms(F.col("_text")))).alias("term")).join(likely.select("term").distinct(), "term")
+    spread = spread.groupBy("term").agg(F.count("*").alias("docs"))
+    judged = likely.join(spread, "term").withColumn("told", told(F.greatest("docs", "beside_any")))
     return judged.groupBy("term").agg(F.max("told").alias("told")).where(F.col("told") >= limits.generalise)
 
 
