@@ -108,8 +108,8 @@ def find_licences(
     repeated rows are reported for each row; other columns are not read.
 
     Candidate blocks are the lines with a word that licences use; long lines are cut into
-    sentences' worth of ``block_chars`` characters that overlap by half.  Each is compressed with every notice as
-    raw dictionary.  The largest saving wins if its wording then differs by few words.
+    blocks of ``block_chars`` characters that overlap by half.  Each is compressed with every notice as
+    a raw dictionary.  The largest saving wins if its wording then differs by few words.
     """
     notices = NOTICES if notices is None else notices
     step = block_chars // 2

@@ -104,7 +104,7 @@ def learn_quality(
     chosen = known.orderBy(F.xxhash64("_id"), "_label").limit(sample)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     joined = texts.join(F.broadcast(chosen), "_id").select("_id", "_label", features_column("_text").alias("_features"))
-    rows = joined.orderBy("_id", "_label").collect()
+    rows = sorted(joined.collect())
     size = len(text_features(""))
     features = np.array([r["_features"] for r in rows], dtype=float).reshape(len(rows), size)
     return fit_pairs(features, np.array([r["_label"] == 1 for r in rows], dtype=bool))
