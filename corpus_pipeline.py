@@ -26,9 +26,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near copies.
+
+    Rows are told apart by all their columns, so documents without an id or with one that is
+    used twice are judged by their own text.  Of rows that repeat exactly one stays.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("key"))
+    groups = near_duplicate_groups(rows.select("key", "row.text"), id_col="key").select("key", "component_id").distinct()
+    known = rows.groupBy("key").agg(F.min("row.doc_id").alias("id"), F.count("*").alias("copies"))
+    order = F.struct(F.col("id").isNull().alias("nameless"), "id", "key", "copies")
+    first = known.join(groups, "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    found = rows.join(first.select("first.key", "first.copies"), "key")
+    repeated = found.where("copies > 1").dropDuplicates(["key"])
+    return found.where("copies = 1").unionByName(repeated).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

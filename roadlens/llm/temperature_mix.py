@@ -46,10 +46,10 @@ def mix_sources(
     Returns all columns of ``docs`` and ``_pass`` (from 0) and ``_position`` (0 to 1, the place in
     the mix at which sources keep their weights), one row each time a row is read.  A null source is a
     source of its own; rows without tokens are read once in every whole pass.  An empty table gives an empty mix.
-    ``docs`` must not have columns of these two names.
+    Columns of ``docs`` with these two names are replaced.
     """
     # The input row travels as one struct, so that its columns cannot clash with those of the plan.
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("_pass", "_position")]
     rows = docs.select(
         F.struct(*columns).alias("row"),
         F.col(f"`{source_col}`").alias("source"),

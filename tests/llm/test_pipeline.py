@@ -25,3 +25,12 @@ def test_stages_keep_the_columns_and_take_effect(spark):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_near_copies_without_an_id_or_with_a_shared_one(spark):
+    """One row of each group stays, and no clean document is lost, whatever the ids are (rows are made up)."""
+    clean = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(4)]
+    rows = [(None, clean[0]), (None, clean[1]), (5, clean[2]), (5, clean[2]), (5, clean[3]), (7, clean[1]), (3, clean[3]), (9, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near copies"](spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, clean[0]), (7, clean[1]), (5, clean[2]), (3, clean[3]), (8, "")], key=str)
