@@ -18,12 +18,17 @@ def dense_rank_desc(
 ) -> DataFrame:
     """Add the dense rank of ``measure`` (descending, NULL last) as ``name``.
 
-    Without ``partition_by`` the window is global and runs in one task, so it
-    is meant for already-aggregated rows (one per make, colour, state...).
+    Without ``partition_by`` only the distinct measures are ranked in one task
+    and joined back, so rows that tie never meet there.  That suits totals of
+    counts: n different ones add up to at least n * (n - 1) / 2, so even ten
+    billion casualties leave fewer than 150,000.
     """
     order = F.col(measure).desc_nulls_last()
-    window = Window.partitionBy(*partition_by).orderBy(order) if partition_by else Window.orderBy(order)
-    return df.withColumn(name, F.dense_rank().over(window))
+    if partition_by:
+        return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*partition_by).orderBy(order)))
+    levels = df.select(F.col(measure).alias("_level")).distinct()
+    ranked = levels.withColumn(name, F.row_number().over(Window.orderBy(F.col("_level").desc_nulls_last())))
+    return df.join(ranked, F.col(measure).eqNullSafe(F.col("_level"))).drop("_level")
 
 
 def rank_band(df: DataFrame, measure: str, low: int, high: int, name: str) -> DataFrame:

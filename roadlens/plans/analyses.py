@@ -51,8 +51,8 @@ from roadlens.sources.schemas import UNIT_KEY
 # -- shared building blocks ---------------------------------------------------
 
 
-def fatal_male_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2) -> DataFrame:
-    """Distinct unit keys with more than ``min_deaths`` unit deaths and a MALE person.
+def males_on_fatal_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2) -> DataFrame:
+    """MALE persons of units with more than ``min_deaths`` unit deaths.
 
     The deaths are the unit's own ``DEATH_CNT``; the male person may have
     survived, and deaths are never added across units of a crash.
@@ -61,23 +61,30 @@ def fatal_male_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2)
     # from it that drops most male persons before they are shuffled.
     fatal = units.where((F.col("DEATH_CNT") > min_deaths) & key_not_null(*UNIT_KEY)).select(*UNIT_KEY)
     males = persons.where(F.col("PRSN_GNDR_ID") == "MALE")
-    males_on_fatal_units = males.join(fatal, UNIT_KEY, "left_semi")
-    return distinct_keys(males_on_fatal_units, UNIT_KEY)
+    return males.join(fatal, UNIT_KEY, "left_semi")
+
+
+def fatal_male_units(units: DataFrame, persons: DataFrame, min_deaths: int = 2) -> DataFrame:
+    """Distinct unit keys with more than ``min_deaths`` unit deaths and a MALE person."""
+    return distinct_keys(males_on_fatal_units(units, persons, min_deaths), UNIT_KEY)
 
 
 def insured_severe_damage_units(
-    units: DataFrame, charges: DataFrame, damages: DataFrame, min_level: int = 4
+    units: DataFrame, charges: DataFrame, damages: DataFrame, min_level: int = 4, distinct: bool = True
 ) -> DataFrame:
-    """Distinct unit keys that qualify as insured, severely damaged, no-damage-noted.
+    """Unit keys that qualify as insured, severely damaged, no-damage-noted.
 
     A unit qualifies when no charge on its unit key mentions ``NO
     INSURANCE``, some damaged-property note of its crash mentions ``NO
     DAMAGE`` (case-sensitive substrings), and the level read from either
     damage scale exceeds ``min_level``.  Body style is not checked, and a
-    crash without any damaged-property note does not qualify.
+    crash without any damaged-property note does not qualify.  With
+    ``distinct`` off, a repeated unit row gives its key again.
     """
     severe = units.where(is_severe_damage("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", min_level))
-    severe_keys = severe.select(*UNIT_KEY).distinct()
+    severe_keys = severe.select(*UNIT_KEY)
+    if distinct:
+        severe_keys = severe_keys.distinct()
     uninsured = charges.where(contains_text("CHARGE", "NO INSURANCE"))
     no_damage = damages.where(contains_text("DAMAGED_PROPERTY", "NO DAMAGE"))
     insured = anti_join(severe_keys, uninsured, UNIT_KEY)

@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 
 from roadlens.functions.text import parse_age
 from roadlens.operators.sketches import approx_distinct, approx_quantiles, approx_top_values
-from roadlens.plans.analyses import fatal_male_units, insured_severe_damage_units
+from roadlens.plans.analyses import insured_severe_damage_units, males_on_fatal_units
 
 
 def approx_male_fatal_crashes(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Estimated distinct crashes of units with over two deaths and a male person: ``crashes_estimate``."""
-    return approx_distinct(fatal_male_units(units, persons), "CRASH_ID", "crashes_estimate")
+    return approx_distinct(males_on_fatal_units(units, persons), "CRASH_ID", "crashes_estimate")
 
 
 def approx_insured_severe_damage_crashes(
     units: DataFrame, charges: DataFrame, damages: DataFrame
 ) -> DataFrame:
     """Estimated distinct crashes of insured, severely damaged units with a NO DAMAGE note."""
-    qualifying = insured_severe_damage_units(units, charges, damages)
+    qualifying = insured_severe_damage_units(units, charges, damages, distinct=False)
     return approx_distinct(qualifying, "CRASH_ID", "crashes_estimate")
 
 

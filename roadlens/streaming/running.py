@@ -3,9 +3,10 @@
 Each ``running_*`` function turns a streaming units DataFrame (see
 :func:`roadlens.streaming.landing.read_landed_units`) into a streaming
 aggregate.  :func:`start_snapshot_query` runs such an aggregate and, after
-every micro-batch, replaces a snapshot folder with the complete current
-result.  A micro-batch replayed after a failure writes the same snapshot
-again, so the published result is exactly-once.
+every micro-batch, publishes the complete current result.  Every result has
+a folder of its own and is announced only once it is whole, so readers never
+see a part of one.  A micro-batch replayed after a failure publishes the same
+result again.
 
 The person table is static for the stream-static joins.  Only the columns
 the join needs are kept, aggregated to one row per unit key, and written
@@ -31,17 +32,25 @@ from roadlens.session import fresh_path
 from roadlens.sources.schemas import UNIT_KEY
 
 
-def bucketed_by_unit_key(df: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
+#: Announces finished snapshots: one row for each.
+PUBLISHED = "batch long, folder string"
+
+
+def bucketed_by_unit_key(df: DataFrame, name: str, buckets: int | None = None, table: str | None = None) -> DataFrame:
     """Write ``df`` once as a table bucketed by the unit key and return that table.
 
     The files go to a new folder under the shared folder; the table is
-    registered in the session catalog under a new name starting with ``name``.
+    registered in the session catalog as ``table``, or under a new name starting with
+    ``name``.  A ``table`` that exists is used as it is, so a restarted job finds the
+    one it wrote before; drop it when the person table has changed.
     ``buckets`` defaults to ``spark.sql.shuffle.partitions``, the partition
     count micro-batches shuffle to, so batches meet the buckets directly.
     """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"{name}_{uuid.uuid4().hex}"
+    table = table or f"{name}_{uuid.uuid4().hex}"
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
     (
         df.write.bucketBy(buckets, *UNIT_KEY)
         .sortBy(*UNIT_KEY)
@@ -63,18 +72,16 @@ def running_make_casualty_totals(units: DataFrame) -> DataFrame:
     )
 
 
-def male_unit_keys(persons: DataFrame) -> DataFrame:
+def male_unit_keys(persons: DataFrame, table: str | None = None) -> DataFrame:
     """Distinct unit keys with a person recorded exactly as MALE, materialised once."""
-    return bucketed_by_unit_key(
-        distinct_keys(persons.where(F.col("PRSN_GNDR_ID") == "MALE"), UNIT_KEY), "male_unit_keys"
-    )
+    males = persons.where(F.col("PRSN_GNDR_ID") == "MALE")
+    return bucketed_by_unit_key(distinct_keys(males, UNIT_KEY), "male_unit_keys", table=table)
 
 
-def licensed_drivers_per_unit(persons: DataFrame) -> DataFrame:
+def licensed_drivers_per_unit(persons: DataFrame, table: str | None = None) -> DataFrame:
     """Licensed driver rows per unit key, materialised once."""
-    return bucketed_by_unit_key(
-        keyed_counts(persons.where(is_licensed_driver()), UNIT_KEY, (), "drivers"), "licensed_drivers_per_unit"
-    )
+    drivers = keyed_counts(persons.where(is_licensed_driver()), UNIT_KEY, (), "drivers")
+    return bucketed_by_unit_key(drivers, "licensed_drivers_per_unit", table=table)
 
 
 def running_male_fatal_crashes(units: DataFrame, male_keys: DataFrame, min_deaths: int = 2) -> DataFrame:
@@ -107,10 +114,16 @@ def start_snapshot_query(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate, replacing ``snapshot_dir`` with its full result after each batch."""
+    """Run a streaming aggregate and publish its full result beneath ``snapshot_dir`` after each batch.
+
+    Earlier results stay there until the owner of the folder clears them.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_dir)
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{snapshot_dir}/{folder}")
+        notice = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(folder).alias("folder"))
+        notice.write.mode("append").parquet(f"{snapshot_dir}/published")
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -125,5 +138,7 @@ def start_snapshot_query(
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str, schema: StructType) -> DataFrame:
-    """The last published result of a snapshot query."""
-    return spark.read.schema(schema).parquet(snapshot_dir)
+    """The last published result of a snapshot query; no rows while nothing is published."""
+    published = spark.read.schema(PUBLISHED).parquet(f"{snapshot_dir}/published")
+    last = published.agg(F.max_by("folder", "batch")).first()[0]
+    return spark.read.schema(schema).parquet(f"{snapshot_dir}/{last}") if last else spark.createDataFrame([], schema)

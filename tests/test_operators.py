@@ -11,6 +11,8 @@ from roadlens.operators.frequent import keep_frequent_values, most_frequent
 from roadlens.operators.joins import anti_join, fanout_counts, semi_join, total_fanout
 from roadlens.operators.ranking import rank_band, top_per_group
 from roadlens.operators.topk import numbered_top_n, top_k
+from roadlens.plans import breakdowns
+from tests import rows as made
 
 KEYED = StructType(
     [
@@ -154,3 +156,16 @@ def test_unit_key_join_keeps_every_pair_and_skips_null_keys(spark):
     assert joined.where("CRASH_ID IS NULL OR UNIT_NBR IS NULL").count() == 0
     counted = total_fanout([(left, ()), (right, ())], ["CRASH_ID", "UNIT_NBR"]).collect()[0][0]
     assert joined.count() == counted
+
+
+def test_ranking_of_all_makes_keeps_ties_and_puts_unknown_totals_last(spark):
+    table = made.units(
+        spark,
+        made.unit(1, 1, VEH_MAKE_ID="A", DEATH_CNT=1, TOT_INJRY_CNT=2),
+        made.unit(2, 1, VEH_MAKE_ID="B", DEATH_CNT=0, TOT_INJRY_CNT=3),
+        made.unit(3, 1, VEH_MAKE_ID="C", DEATH_CNT=0, TOT_INJRY_CNT=1),
+        made.unit(4, 1, VEH_MAKE_ID="D"),
+        made.unit(5, 1, VEH_MAKE_ID=None),
+    )
+    ranks = {r["VEH_MAKE_ID"]: r["casualty_rank"] for r in breakdowns.make_casualty_ranking(table).collect()}
+    assert ranks == {"A": 1, "B": 1, "C": 2, "D": 3, None: 3}

@@ -12,6 +12,7 @@ from roadlens.plans import analyses
 from roadlens.sources.csv import write_delimited
 from roadlens.sources.extract import read_table
 from roadlens.streaming import landing, running
+from tests import rows as made
 from tests.helpers import normalise
 
 
@@ -125,3 +126,20 @@ def test_running_licensed_hit_and_run(spark, scratch, extract):
     )
     exact = analyses.licensed_hit_and_run(read_table(spark, extract, "crash_units"), persons).collect()
     assert rows == exact
+
+
+def test_readers_see_only_announced_snapshots(spark, scratch):
+    """A result that is still being written, or that no notice names, is never read."""
+    snap = str(scratch / "half-written")
+    spark.range(3).write.parquet(f"{snap}/batch-0-a")
+    spark.range(5).write.parquet(f"{snap}/batch-1-b")
+    spark.createDataFrame([(0, "batch-0-a")], running.PUBLISHED).write.parquet(f"{snap}/published")
+    assert running.read_snapshot(spark, snap, spark.range(1).schema).count() == 3
+
+
+def test_a_named_helper_table_is_written_once(spark):
+    table = "male_keys_written_once"
+    first = running.male_unit_keys(made.persons(spark, made.person(1, 1, PRSN_GNDR_ID="MALE")), table)
+    again = running.male_unit_keys(made.persons(spark), table)
+    assert first.collect() == again.collect() and again.count() == 1
+    spark.sql(f"DROP TABLE {table}")
