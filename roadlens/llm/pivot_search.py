@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows indexed together by one task, and queries that meet them at once.
+from roadlens.llm.storage import stored
+
+#: Different vectors indexed together by one task, and queries that meet them at once.
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 16384
 
@@ -32,21 +33,23 @@ def nearest_by_permutation(
     components, or another length than most vectors take no part.  With fewer candidates
     than ``k`` all are returned; an empty table gives an empty result.
 
-    A sample of at most ``pivots`` vectors is the frame of reference.  Every vector is
+    Equal vectors are indexed once, with the ``k + 1`` smallest ids that have them, so
+    copies take no room from other neighbours.  A sample of at most ``pivots`` different
+    vectors is the frame of reference.  Every vector is
     represented by its ``prefix`` nearest pivots in order, and posted under each of them
     with its position.  A query reads the posting lists of its own pivots, which gives the
     footrule distance to every posted vector; the closest ``rerank_share`` of each block,
     ``rerank_least`` over all blocks at least, are ranked again by their exact inner products.
-    Blocks hold a bounded number of rows, so a frequent vector is spread like any other.
     """
     usable = _usable(vectors, id_col, vector_col)
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size, total = (common["n"], common["count"]) if common else (0, 0)
-    usable = usable.where(F.size("vector") == size)
+    size, rows = (common["n"], common["count"]) if common else (0, 0)
+    usable = stored(_different(usable.where(F.size("vector") == size), k + 1, _blocks(rows)), "different-vectors")
+    total = usable.count()
     asked = _usable(queries, id_col, vector_col).where(F.size("vector") == size)
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vector").collect()
     frame = np.array([r["vector"] for r in sample], dtype=np.float64).reshape(len(sample), size)
-    blocks = -(-total // ROWS_PER_BLOCK) or 1
+    blocks = _blocks(total)
     query_blocks = -(-asked.count() // QUERIES_PER_BLOCK) or 1
     share = min(1.0, max(rerank_share, rerank_least / max(total, 1)))
     rows = usable.withColumn("block", _one_of(blocks)).withColumn("asked", _each_of(query_blocks))
@@ -61,6 +64,20 @@ def nearest_by_permutation(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _blocks(rows: int) -> int:
+    return -(-rows // ROWS_PER_BLOCK) or 1
+
+
+def _different(rows: DataFrame, most: int, parts: int) -> DataFrame:
+    """Each vector once, with its smallest id and its ``most`` smallest ids in order.
+
+    The ids of a vector are first gathered in parts of bounded size, so a frequent vector never meets in one task.
+    """
+    some = rows.groupBy("vector", _one_of(parts).alias("part")).agg(F.slice(F.array_sort(F.collect_set("id")), 1, most).alias("ids"))
+    every = some.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, most).alias("ids"))
+    return every.select(F.col("ids")[0].alias("id"), "ids", "vector")
+
+
 def _one_of(blocks: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
@@ -106,20 +123,29 @@ class PivotFiles:
 
 def _search(frame: np.ndarray, k: int, prefix: int, share: float):
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[pd.DataFrame] = []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        query_ids = np.empty(0, "i8")
         if len(rows) and len(asked):
-            ids, vectors = _arrays(rows, frame.shape[1])
+            first, vectors = _arrays(rows, frame.shape[1])
+            ids = rows["ids"].combine_chunks()
+            ids, copies = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+            ends = np.cumsum(copies)
             query_ids, query_vectors = _arrays(asked, frame.shape[1])
             files = PivotFiles(vectors, frame, prefix)
-            keep = min(len(ids), max(k + 1, int(np.ceil(share * len(ids)))))
+            keep = min(len(first), max(k + 1, int(np.ceil(share * len(first)))))
             for query, vector, order in zip(query_ids, query_vectors, pivot_order(query_vectors, frame, prefix), strict=True):
                 near = np.argpartition(files.footrule(order), keep - 1)[:keep]
-                near = near[ids[near] != query]
                 scores = vectors[near] @ vector
-                best = np.lexsort((ids[near], -scores))[:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
-        empty = pd.DataFrame({"query_id": np.empty(0, "i8"), "vec_id": np.empty(0, "i8"), "score": np.empty(0, "f8")})
-        return pa.Table.from_pandas(pd.concat(out) if out else empty, preserve_index=False)
+                # One vector more than asked for, since the query's own may have no other id.
+                best = np.lexsort((first[near], -scores))[: k + 1]
+                own = np.concatenate([ids[ends[i] - copies[i] : ends[i]] for i in near[best]])
+                scores = np.repeat(scores[best], copies[near[best]])
+                own, scores = own[own != query], scores[own != query]
+                best = np.lexsort((own, -scores))[:k]
+                found.append((own[best], scores[best]))
+        asked_by = np.repeat(query_ids, [len(own) for own, _ in found])
+        own, scores = (np.concatenate(x) for x in zip((np.empty(0, "i8"), np.empty(0, "f8")), *found, strict=True))
+        return pa.table({"query_id": asked_by, "vec_id": own, "score": scores})
 
     return search
 

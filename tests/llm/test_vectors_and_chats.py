@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roadlens.llm.pivot_search import PivotFiles, nearest_by_permutation, pivot_order
 from roadlens.llm.preference_format import format_preferences
@@ -44,6 +45,29 @@ def test_nearest_vectors_against_brute_force(spark):
     assert few.count() == 6 and nearest_by_permutation(table.limit(0), table).count() == 0
 
 
+def test_copies_of_one_vector_hide_no_neighbours(spark):
+    """A third of all rows are equal; their ids are mixed with the others."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 16)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    wide = x.astype(float)
+    # Those whose neighbourhood the copies share, and one of the copies.
+    near = [int(i) for i in np.argsort(-(wide @ wide[0]), kind="stable") if i % 3][:60]
+    found: dict[int, list] = {}
+    for r in nearest_by_permutation(table, table.where(F.col("vec_id").isin([*near, 999])), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found[999] == list(range(0, 30, 3))
+    hits = 0
+    for q in near:
+        scores = wide @ wide[q]
+        scores[::3] = scores[0]
+        best = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:10]
+        hits += len(set(best) & set(found[q]))
+    assert hits / 600 >= 0.9
+
+
 TURN = "conv_id long, turn int, role string, text string, at string"
 
 
