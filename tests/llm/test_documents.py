@@ -173,10 +173,21 @@ def test_licence_notices(spark):
     texts.append("long " * 3000 + "This work is licensed under the GNU General Public License, version 3." + " end" * 3000)
     rows = find_licences(table(spark, texts)).orderBy("doc_id", "line").collect()
     assert {(r["doc_id"], r["line"], r["licence"]) for r in rows[:2]} == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")}
+    assert [(r["doc_id"], r["licence"]) for r in rows[2:]] == [(len(texts) - 1, "GPL-3.0")]
     assert rows[0]["differences"] == [] and 0 < rows[0]["reduction"] < 1
     assert find_licences(table(spark, ["Released under the MIT License."]).limit(0)).count() == 0
 
 
+def test_licence_notices_inside_prose(spark):
+    """A notice is found whatever stands around it in its line (the prose is made up)."""
+    notice = "Released under the MIT License."
+    texts = [f"{made_up_text(n, n)} the {made_up_text(3, 1)} {notice} {made_up_text(n, n + 1)} license" for n in (4, 10, 50, 400)]
+    texts.append(f"{texts[2]} Licensed under CC BY-NC 4.0. {made_up_text(50, 7)}")
+    rows = find_licences(table(spark, texts)).orderBy("doc_id", "block").collect()
+    assert [(r["doc_id"], r["block"], r["licence"]) for r in rows] == [*[(i, 0, "MIT") for i in range(5)], (4, 1, "CC-BY-NC-4.0")]
+    assert all(r["differences"] == [] for r in rows) and rows[3]["notice_text"] == notice[:-1]
+
+
 def test_mix_reads_every_row_and_repeats_rare_sources(spark):
     sources = ["big"] * 300 + ["small"] * 30 + [None] * 10
     docs = table(spark, [made_up_text(20, i) for i in range(340)], sources=sources)
