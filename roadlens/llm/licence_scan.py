@@ -1,4 +1,4 @@
-"""Licence notices, found by their wording and by how much the known text helps to compress them."""
+"""Licence notices and whole licences, found by their wording and by how much the known text helps to compress them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,6 +53,12 @@ TOKEN = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 FOUND = "array<struct<line:int,block:int,licence:string,reduction:double,shared_words:int,differences:array<string>,notice_text:string>>"
 
 
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """The short notices, and the whole text of each licence in the folder ``licences``."""
+    whole = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("roadlens.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")}
+    return {name: (*NOTICES.get(name, ()), *([whole[name]] if name in whole else [])) for name in sorted({*NOTICES, *whole})}
+
+
 def conditional_sizes(block: str, notice: str, level: int = 19) -> tuple[int, int]:
     """Compressed size of a block alone, and with a notice as zstandard's raw dictionary."""
     data = block.encode("utf-8", "replace")
@@ -156,7 +163,7 @@ def find_licences(
     most_different: int = 2,
     different_share: float = 0.3,
 ) -> DataFrame:
-    """Licence notices in every text.
+    """Licence notices and whole licences in every text.
 
     Returns one row per notice: ``id_col``, ``line`` in which it begins (from 0), ``block`` (its
     number among the notices of that line, from 0), ``licence``, ``reduction`` (share of its compressed
@@ -168,7 +175,7 @@ def find_licences(
     ``most_different`` words, or ``different_share`` of a longer text, and the known text as a
     raw dictionary saves ``least_reduction`` of its compressed size.
     """
-    known = NOTICES if notices is None else notices
+    known = known_notices() if notices is None else notices
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(F.col("_text").rlike(cue))
 
     @F.pandas_udf(FOUND)

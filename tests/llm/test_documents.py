@@ -17,7 +17,7 @@ from roadlens.llm import queries
 from roadlens.llm.cross_parse_language import SuffixAutomaton, identify_language, learn_languages
 from roadlens.llm.disclosure import Disclosure, find_personal_data, remove_personal_data, revealing_terms
 from roadlens.llm.divergence_rules import References, jensen_shannon, judge_by_divergence, learn_references
-from roadlens.llm.licence_scan import find_licences
+from roadlens.llm.licence_scan import find_licences, known_notices
 from roadlens.llm.pairwise_quality import learn_quality, score_quality
 from roadlens.llm.pattern_packing import byte_encoder, pack_documents, plan_packing
 from roadlens.llm.simhash_groups import near_duplicate_groups, simhash
@@ -188,6 +188,18 @@ def test_licence_notices_inside_prose(spark):
     assert all(r["differences"] == [] for r in rows) and rows[3]["notice_text"] == notice[:-1]
 
 
+def test_whole_licences_and_their_changed_clauses(spark):
+    whole = {name: texts[-1] for name, texts in known_notices().items() if len(texts[-1]) > 1000}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"} <= set(whole)
+    names = sorted(whole)
+    wrapped = [made_up_text(30, i) + "\n" + re.sub(r"((?:\S+\s+){9})", r"\1\n", whole[name]) for i, name in enumerate(names)]
+    changed = whole["MIT"].replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS PROVIDED")
+    rows = find_licences(table(spark, [*wrapped, changed])).orderBy("doc_id", "line").collect()
+    assert [(r["doc_id"], r["licence"]) for r in rows] == [*enumerate(names), (len(names), "MIT")]
+    assert all(r["line"] == 1 and r["differences"] == [] for r in rows[:-1])
+    assert sorted(rows[-1]["differences"]) == sorted("+" + w for w in "the software shall be used for good not evil".split())
+
+
 def test_mix_reads_every_row_and_repeats_rare_sources(spark):
     sources = ["big"] * 300 + ["small"] * 30 + [None] * 10
     docs = table(spark, [made_up_text(20, i) for i in range(340)], sources=sources)
