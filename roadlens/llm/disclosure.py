@@ -29,12 +29,13 @@ class Disclosure:
 
     A term near an entity tells log2(p(entity | term) / p(entity)) of the -log2 p(entity) bits
     that single it out.  Terms that tell the share ``generalise`` or more are replaced by a general
-    word, those from ``remove`` on are removed.  Only terms seen with an entity in at least
-    ``least_contexts`` different surroundings are judged, since copies of one passage prove nothing.
+    word, those from ``remove`` on are removed.  p(entity | term) is estimated from the different
+    surroundings that they share, since copies of one passage prove nothing, and from ``prior_weight``
+    more in which the entity is as likely as anywhere.  So a term seen once with a rare entity counts, but less.
     """
 
     window_words: int = 6
-    least_contexts: int = 4
+    prior_weight: float = 1.0
     generalise: float = 0.8
     remove: float = 0.95
 
@@ -115,21 +116,21 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure
     near = stored(near.groupBy("entity", "terms").agg(F.count("*").alias("mentions")), "entity-contexts")
     seen = near.select("entity", "mentions", F.explode("terms").alias("term"))
     together = seen.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("mentions").alias("together"))
-    together = together.where(F.col("contexts") >= limits.least_contexts)
     beside_any = seen.groupBy("term").agg(F.sum("mentions").alias("beside_any"))
     known = near.groupBy("entity").agg(F.sum("mentions").alias("mentioned"))
-    single_out = F.log2(F.least(F.lit(1.0), F.col("mentioned") / F.lit(rows.count() + 1)))
+    anywhere = F.least(F.lit(1.0), F.col("mentioned") / F.lit(rows.count() + 1))
 
     def told(occurrences: Column) -> Column:
-        return 1 - F.log2(F.least(F.lit(1.0), F.col("together") / occurrences)) / single_out
+        different = F.col("contexts") * occurrences / F.col("together")
+        beside = (F.col("contexts") + limits.prior_weight * anywhere) / (different + limits.prior_weight)
+        return 1 - F.try_divide(F.log2(beside), F.log2(anywhere))
 
     # Words that stand beside many entities cannot reveal one, however often they occur elsewhere.
     likely = together.join(beside_any, "term").join(known, "entity").where(told(F.col("beside_any")) >= limits.generalise)
     likely = stored(likely, "likely-terms")
     if likely.isEmpty():
         return likely.select("term", F.lit(0.0).alias("told"))
-    spread = rows.select(F.explode(F.array_distinct(_terms(F.col("_text")))).alias("term")).join(likely.select("term").distinct(), "term")
-    spread = spread.groupBy("term").agg(F.count("*").alias("docs"))
+    spread = rows.select(F.explode(F.array_distinct(_terms(F.col("_text")))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     judged = likely.join(spread, "term").withColumn("told", told(F.greatest("docs", "beside_any")))
     return judged.groupBy("term").agg(F.max("told").alias("told")).where(F.col("told") >= limits.generalise)
 

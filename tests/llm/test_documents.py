@@ -168,6 +168,17 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
     assert "[TERM]" in general
 
 
+@pytest.mark.parametrize("texts", [1, 2, 3])
+def test_terms_beside_a_rare_entity_are_judged(spark, texts):
+    # Made-up address and name; the words around them are common.
+    near = [f"hello there {'again ' * i}zorro owner@example.org hello" for i in range(texts)]
+    docs = table(spark, [*near, *[f"hello there again {made_up_text(9, 100 + i)}" for i in range(300)]])
+    assert {r["term"] for r in revealing_terms(docs).collect()} == {"zorro"}
+    assert not any("zorro" in r["text"] for r in remove_personal_data(docs).where(F.col("doc_id") < texts).collect())
+    alone = table(spark, ["a word owner@example.org and owner@example.org"])
+    assert remove_personal_data(alone).first()["text"] == "a word [EMAIL] and [EMAIL]"
+
+
 def test_licence_notices(spark):
     texts = ["Text\nReleased under the MIT License.\nmore", "Licensed under CC BY-NC 4.0.", "A licence to kill was never permission for this", *ODD]
     texts.append("long " * 3000 + "This work is licensed under the GNU General Public License, version 3." + " end" * 3000)
