@@ -62,15 +62,14 @@ def learn_references(
     text_col: str = "text",
     lang_col: str = "lang",
     common_words: int = 100,
-    languages: int = 64,
     least_words: int = 2000,
     limits: Limits = Limits(),
 ) -> References:
     """Histograms of every language over all texts that pass the base rules.
 
     Tasks add up their own texts before anything is shuffled.  Only the ``common_words`` of
-    the ``languages`` with the most words reach the driver; a language with fewer than
-    ``least_words`` words, a null label or null texts give no reference.
+    each language reach the driver; a language with fewer than ``least_words`` words, a null
+    label or null texts give no reference.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,14 +91,15 @@ def learn_references(
     counts = known.mapInPandas(count, "lang string, word string, class int, n long")
     counts = stored(counts.groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-counts")
     total = counts.where("class is null").groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= least_words)
-    largest = {r["lang"]: r["total"] for r in total.orderBy(F.desc("total"), "lang").limit(languages).collect()}
+    totals = {r["lang"]: r["total"] for r in total.collect()}
     frequent = Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word")
-    top = counts.where(F.col("lang").isin(list(largest))).withColumn("place", F.row_number().over(frequent))
-    found = References(sorted(largest), np.zeros((len(largest), len(CLASSES))), [{} for _ in largest])
+    top = counts.where(F.col("lang").isin(list(totals))).withColumn("place", F.row_number().over(frequent))
+    found = References(sorted(totals), np.zeros((len(totals), len(CLASSES))), [{} for _ in totals])
+    numbers = {lang: i for i, lang in enumerate(found.languages)}
     for r in top.where(F.col("place") <= common_words).collect():
-        i = found.languages.index(r["lang"])
+        i = numbers[r["lang"]]
         if r["class"] is None:
-            found.words[i][r["word"]] = r["n"] / largest[r["lang"]]
+            found.words[i][r["word"]] = r["n"] / totals[r["lang"]]
         else:
             found.classes[i, r["class"]] = r["n"]
     found.classes /= np.maximum(found.classes.sum(axis=1, keepdims=True), 1)
@@ -165,7 +165,12 @@ class Judge:
 
 
 def judge_by_divergence(
-    docs: DataFrame, references: References, id_col: str = "doc_id", text_col: str = "text", limits: Limits = Limits()
+    docs: DataFrame,
+    references: References,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    limits: Limits = Limits(),
+    lang_col: str = "lang",
 ) -> DataFrame:
     """Base counts and verdict for every text.
 
@@ -173,18 +178,26 @@ def judge_by_divergence(
     ``n_repeat_words``, ``base_failed``, ``kept``, ``class_divergence`` and
     ``word_divergence``, one row per input row; other columns are not read.  A text is kept
     if it passes the base rules and both histograms lie within the limits of at least one
-    language.  Null, empty and blank texts have no words and fail.  Without references the base
-    rules decide alone, and the divergences are NaN.
+    language.  Null, empty and blank texts have no words and fail.  Without references, and for
+    texts whose label in ``lang_col`` (if there is such a column) names a language without one, the
+    base rules decide alone, and the divergences are NaN.
     """
     judge = Judge(references, limits)
+    # The histograms of a block grow with the number of languages.
+    at_once = max(1, TEXTS_AT_ONCE * 64 // max(64, len(references.languages)))
+    label = F.col(lang_col).cast("string") if lang_col in docs.columns else F.lit(None).cast("string")
     result = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, kept boolean, class_divergence double, word_divergence double"
     )
 
     @F.pandas_udf(result)
-    def verdicts(texts: pd.Series) -> pd.DataFrame:
-        blocks = [texts.iloc[i : i + TEXTS_AT_ONCE].fillna("").tolist() for i in range(0, len(texts), TEXTS_AT_ONCE)]
-        return pd.concat([judge(b) for b in blocks or [[]]], ignore_index=True)
+    def verdicts(texts: pd.Series, labels: pd.Series) -> pd.DataFrame:
+        blocks = [texts.iloc[i : i + at_once].fillna("").tolist() for i in range(0, len(texts), at_once)]
+        frame = pd.concat([judge(b) for b in blocks or [[]]], ignore_index=True)
+        unknown = (labels.notna() & ~labels.isin(references.languages)).to_numpy(dtype=bool)
+        frame.loc[unknown, "kept"] = ~frame.loc[unknown, "base_failed"]
+        frame.loc[unknown, ["class_divergence", "word_divergence"]] = np.nan
+        return frame
 
-    return docs.select(F.col(id_col).alias("_id"), verdicts(F.col(text_col)).alias("_v")).select(F.col("_id").alias(id_col), "_v.*")
+    return docs.select(F.col(id_col).alias("_id"), verdicts(F.col(text_col), label).alias("_v")).select(F.col("_id").alias(id_col), "_v.*")

@@ -115,6 +115,22 @@ def test_divergence_verdicts(spark):
     assert jensen_shannon(np.array([[1.0, 0.0], [0.5, 0.5]]), np.array([0.0, 1.0]))[0] == 1
 
 
+def test_clean_texts_of_every_language_are_kept(spark):
+    """70 large languages and a small one, each with its own common words (all invented)."""
+    texts, langs = [], []
+    for i in range(71):
+        common = made_up_text(12, 5000 + i).split()
+        rng = random.Random(i)
+        for j in range(12 if i < 70 else 2):
+            texts.append(" ".join(w for k in range(100) for w in (rng.choice(common), made_up_text(1, 1000 * i + 100 * j + k))))
+            langs.append(f"l{i:02}")
+    docs = table(spark, [*texts, "same words " * 100], [*langs, "l70"])
+    references = learn_references(docs)
+    assert references.languages == [f"l{i:02}" for i in range(70)]
+    rows = judge_by_divergence(docs, references).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * len(texts) + [False]
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [made_up_text(60, i) + "." if i % 2 else made_up_text(60, i).replace(" ", " | ") for i in range(80)]
     docs = table(spark, [*texts, *ODD])
