@@ -169,31 +169,47 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows = _with_terms(rows, "_key", "_text", limits)
-    text, none = F.col("_text"), F.array().cast(SPANS)
+    text = F.col("_text")
+    return rows.select(F.col("_key").alias(id_col), personal_spans(text).alias("personal"), _term_spans(text).alias("terms"))
+
+
+def _term_spans(text: Column) -> Column:
+    """The revealing terms of a text, as listed by ``_with_terms``."""
+    none = F.array().cast(SPANS)
     removed = F.coalesce(_spans(text, _any_of(F.col("_terms_removed")), "removed", len(KINDS)), none)
     generalised = F.coalesce(_spans(text, _any_of(F.col("_terms_generalised")), "generalised", len(KINDS) + 1), none)
-    return rows.select(F.col("_key").alias(id_col), personal_spans(text).alias("personal"), F.array_sort(F.concat(removed, generalised)).alias("terms"))
+    return F.array_sort(F.concat(removed, generalised))
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
     """Replace personal data by its kind in brackets, drop revealing terms, and generalise weaker ones to ``[TERM]``.
 
-    Returns the columns of ``docs`` with ``text_col`` changed.  Null texts stay null.  Kinds are
-    replaced one after the other, so where two overlap the rest of the second is judged on its own.
+    Returns the columns of ``docs`` with ``text_col`` changed.  Null texts stay null.  Everything is
+    found in the original text.  Spans that overlap are replaced as one, by the kind of the first personal data in them.
     """
     rows = _with_terms(docs, id_col, text_col, limits)
     text = F.col(text_col)
-    text = F.when(F.col("_terms_removed").isNotNull(), F.regexp_replace(text, _any_of(F.col("_terms_removed")), F.lit(""))).otherwise(text)
-    text = F.when(F.col("_terms_generalised").isNotNull(), F.regexp_replace(text, _any_of(F.col("_terms_generalised")), F.lit("[TERM]"))).otherwise(text)
-    rows = rows.withColumn(text_col, text)
-    for kind in KINDS:
-        rows = rows.withColumn(text_col, _masked(F.col(text_col), kind))
+    rows = rows.withColumn("_spans_found", F.array_sort(F.concat(personal_spans(text), _term_spans(text))))
+    found = F.col("_spans_found")
+    rows = rows.withColumn(text_col, F.when(F.size(found) > 0, _replaced(text, found)).otherwise(text))
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _masked(text: Column, kind: str) -> Column:
-    pattern = F.lit(PATTERNS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    shown = F.transform(found, lambda m: F.when(is_personal(kind, m), F.lit(f"[{kind.upper()}]")).otherwise(m))
-    parts = F.zip_with(F.split(text, pattern, -1), shown, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
-    return F.when(F.regexp_like(text, pattern), F.array_join(parts, "")).otherwise(text)
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with every span replaced; the last one is held back until the next begins behind it."""
+
+    def state(done: Column, end: Column, order: Column) -> Column:
+        return F.struct(done.alias("done"), end.alias("end"), order.alias("order"))
+
+    def shown(held: Column) -> Column:
+        names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS], F.lit(""), F.lit("[TERM]"), F.lit(""))
+        return F.concat(held["done"], F.get(names, held["order"]))
+
+    def step(held: Column, span: Column) -> Column:
+        between = F.substring(text, held["end"] + 1, span["start"] - held["end"])
+        apart = state(F.concat(shown(held), between), span["end"], span["order"])
+        personal = F.when(held["order"] < len(KINDS), held["order"]).otherwise(F.least(held["order"], span["order"]))
+        return F.when(span["start"] >= held["end"], apart).otherwise(state(held["done"], F.greatest(held["end"], span["end"]), personal))
+
+    start = state(F.lit(""), F.lit(0), F.lit(len(KINDS) + 2))
+    return F.aggregate(spans, start, step, lambda held: F.concat(shown(held), F.substring(text, held["end"] + 1, F.length(text))))

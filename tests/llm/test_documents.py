@@ -195,6 +195,15 @@ def test_terms_beside_a_rare_entity_are_judged(spark, texts):
     assert remove_personal_data(alone).first()["text"] == "a word [EMAIL] and [EMAIL]"
 
 
+def test_a_revealing_name_inside_the_address(spark):
+    # Made-up name and address.
+    near = [f"hello there {'again ' * i}zorro wrote: zorro@example.org, hello" for i in range(6)]
+    docs = table(spark, [*near, *[f"hello there again wrote {made_up_text(9, 100 + i)}" for i in range(300)]])
+    for limits, name in ((Disclosure(remove=0.8), ""), (Disclosure(remove=2), "[TERM]")):
+        clean = remove_personal_data(docs, limits=limits).where("doc_id = 0").first()["text"]
+        assert clean == f"hello there {name} wrote: [EMAIL], hello"
+
+
 def test_licence_notices(spark):
     texts = ["Text\nReleased under the MIT License.\nmore", "Licensed under CC BY-NC 4.0.", "A licence to kill was never permission for this", *ODD]
     texts.append("long " * 3000 + "This work is licensed under the GNU General Public License, version 3." + " end" * 3000)
