@@ -22,7 +22,7 @@ from roadlens.llm.temperature_mix import mix_sources
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told, such as texts without letters."""
     found = identify_language(docs, learn_languages(docs), lang_as="_lang", score_as="_score")
-    return found.where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= 0.5)).select(*docs.columns)
+    return found.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,11 @@ def test_near_copies_without_an_id_or_with_a_shared_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = dict(corpus_pipeline.STAGES)["near copies"](spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, clean[0]), (7, clean[1]), (5, clean[2]), (3, clean[3]), (8, "")], key=str)
+
+
+def test_texts_that_fit_several_languages_are_kept(spark):
+    """Three made-up languages that cannot be told apart."""
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([(t, x) for t in ("lorem ipsum dolor", "De.") for x in ("l1", "l2", "l3")])]
+    docs = spark.createDataFrame([*rows, (6, "12 34", "l1")], "doc_id long, text string, lang string")
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
