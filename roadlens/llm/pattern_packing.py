@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tiktoken import Encoding
 
+from roadlens.llm.byte_tokens import byte_encoder
 from roadlens.llm.storage import stored
 
 PIECES = T.ArrayType(
@@ -28,8 +26,6 @@ PIECES = T.ArrayType(
         ]
     )
 )
-#: How byte-level BPE splits a text before it merges bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps of the non-negative fit; its cost does not depend on the number of documents.
 FIT_STEPS = 400
 #: Shares of the fitted repeats that are tried.
@@ -38,24 +34,6 @@ SHARES_TAKEN = (1.0, 0.9, 0.5)
 PIECES_PER_BUCKET = 50_000
 
 
-@lru_cache(maxsize=2)
-def byte_encoder(tokenizer_file: str) -> Encoding:
-    """The byte-level BPE of a tokenizers file, run by tiktoken, which encodes the same ids several times faster.
-
-    Its vocabulary numbers the tokens in the order of the merges, so the ids are the merge ranks.
-    Strings of special tokens in a text are encoded as those tokens, as tokenizers does by default.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        held = json.load(file)
-    # The file shows bytes that are not printable as the characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"]: t["id"] for t in held["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in held["model"]["vocab"].items() if token not in special}
-    return Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def pieces_of(ids: bytes, capacity: int, with_ids: bool) -> list[tuple]:
     """Cut one document's ids so that every piece but the first fills a sequence."""
     total = len(ids) // 4
@@ -93,7 +71,7 @@ def pack_documents(
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
         encoder = byte_encoder(tokenizer_file)
-        ids = (np.array([*encoder.encode(t or "", allowed_special="all"), end_id], dtype="<u4") for t in texts)
+        ids = (np.array([*encoder.encode(t or ""), end_id], dtype="<u4") for t in texts)
         return pd.Series([pieces_of(i.tobytes(), capacity, with_ids) for i in ids], dtype=object)
 
     pieces = stored(docs.select(F.col(id_col).alias("_id"), F.inline(cut(F.col(text_col)))), "pieces")

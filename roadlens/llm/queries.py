@@ -17,15 +17,18 @@ from roadlens.llm.divergence_rules import judge_by_divergence, learn_references
 from roadlens.llm.licence_scan import find_licences
 from roadlens.llm.pairwise_quality import learn_quality, score_quality
 from roadlens.llm.pattern_packing import pack_documents
+from roadlens.llm.periodic_runs import find_runs
 from roadlens.llm.pivot_search import nearest_by_permutation
 from roadlens.llm.simhash_groups import near_duplicate_groups
 from roadlens.llm.storage import read_table, stored
 from roadlens.llm.temperature_mix import mix_sources, word_count
+from roadlens.llm.token_alignment import align_tokens, rate_links
+from roadlens.llm.vector_packing import pack_examples
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE file in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """A tokenizer, by default the byte-level BPE, in a folder that is by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -94,3 +97,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector id."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_by_permutation(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def packed_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in training sequences of at most 2048 tokens without padding."""
+    return pack_examples(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in all of them."""
+    docs = read_table(spark, folder, "documents")
+    found = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+    def listed(ids: Column) -> Column:
+        return F.array_join(ids.cast("array<string>"), ",")
+
+    shown = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["a"]), F.lit("|"), listed(g["b"]))), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(shown, 256)).otherwise("").alias("groups_sha256")
+    row = F.monotonically_increasing_id().alias("row")
+    aligned = stored(found.select(row, "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "links", digest), "aligned-tokens")
+    n_links = F.aggregate("links", F.lit(0).cast("long"), lambda total, link: total + link["pairs"]).alias("n_links")
+    rows = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", n_links, "groups_sha256").join(rate_links(aligned), "row", "left")
+    rated = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *rated, "groups_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of runs in every document, its strongest one, and digests of all runs and of the collapsed text."""
+    found = find_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    exponent = F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli")
+    digests = [F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")]
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*", exponent, *digests)

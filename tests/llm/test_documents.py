@@ -19,7 +19,8 @@ from roadlens.llm.disclosure import Disclosure, find_personal_data, remove_perso
 from roadlens.llm.divergence_rules import References, jensen_shannon, judge_by_divergence, learn_references
 from roadlens.llm.licence_scan import find_licences, known_notices
 from roadlens.llm.pairwise_quality import learn_quality, score_quality
-from roadlens.llm.pattern_packing import byte_encoder, pack_documents, plan_packing
+from roadlens.llm.byte_tokens import byte_encoder
+from roadlens.llm.pattern_packing import pack_documents, plan_packing
 from roadlens.llm.simhash_groups import near_duplicate_groups, simhash
 from roadlens.llm.temperature_mix import mix_sources
 from roadlens.llm.text_profile import repeated_words
@@ -266,7 +267,7 @@ def test_packing_is_an_exact_round_trip(spark):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         ids = [x for r in own for x in r["ids"]]
         assert ids == [*known.encode(text or "", add_special_tokens=False).ids, 2]
-        assert ids[:-1] == byte_encoder(file).encode(text or "", allowed_special="all")
+        assert ids[:-1] == byte_encoder(file).encode(text or "")
         assert all(r["length"] == 256 for r in own[1:])
         assert all(r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in own)
     sequences: dict[int, list] = {}
