@@ -23,7 +23,7 @@ def contains_text(c: str | Column, text: str) -> Column:
 
 
 def first_digit_run(c: str | Column) -> Column:
-    """The first maximal run of ASCII digits as an int, NULL when there is none.
+    """The first maximal run of ASCII digits as an int, NULL when there is none or it is too large for one.
 
     ``regexp_substr`` yields NULL for a label without digits, so the cast
     only sees digit strings; casting the empty text a failed
@@ -38,11 +38,17 @@ def damage_level(c: str | Column) -> Column:
     return first_digit_run(c)
 
 
+def first_digit_run_exceeds(c: str | Column, threshold: int) -> Column:
+    """Whether the first digit run, read as a number of any length, exceeds ``threshold``; never NULL."""
+    digits = F.ltrim(F.regexp_substr(_col(c), F.lit("[0-9]+")), F.lit("0"))
+    limit = str(threshold)
+    longer = F.length(digits) > len(limit)
+    return F.coalesce(longer | ((F.length(digits) == len(limit)) & (digits > limit)), F.lit(False))
+
+
 def is_severe_damage(scale_1: str | Column, scale_2: str | Column, threshold: int = 4) -> Column:
     """True when either damage scale's level exceeds ``threshold``; never NULL."""
-    return F.coalesce(damage_level(scale_1) > threshold, F.lit(False)) | F.coalesce(
-        damage_level(scale_2) > threshold, F.lit(False)
-    )
+    return first_digit_run_exceeds(scale_1, threshold) | first_digit_run_exceeds(scale_2, threshold)
 
 
 def parse_age(c: str | Column) -> Column:

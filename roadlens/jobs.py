@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, approximate, breakdowns, reports, validation
+from roadlens.plans import analyses, approximate, breakdowns, casualties, cleaning, reports, user_events, validation
 from roadlens.session import fresh_path
-from roadlens.sources.extract import load_extract, read_table
+from roadlens.sources.extract import load_extract, read_events, read_table
 
 
 def _t(spark: SparkSession, extract_dir: str, table: str) -> DataFrame:
@@ -338,3 +338,51 @@ def insured_severe_damage_crashes_report(
 def speeding_makes_report(spark: SparkSession, extract_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report of analysis code 10 (ranked makes)."""
     return crash_report_job(spark, extract_dir, "analytics_code_10", output_dir)
+
+
+# -- casualties by circumstance ------------------------------------------------
+
+
+def contributing_factor_casualties(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Units, deaths and injuries per recorded contributing factor."""
+    return casualties.contributing_factor_casualties(_units(spark, extract_dir))
+
+
+def casualties_by_state_and_make(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Unit casualties by plate state and make, with the totals of each and of all."""
+    return casualties.casualties_by_state_and_make(_units(spark, extract_dir))
+
+
+def fatality_by_restraint_and_airbag(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The share of people killed per restraint use and airbag deployment."""
+    return casualties.fatality_by_restraint_and_airbag(_persons(spark, extract_dir))
+
+
+def unit_person_casualty_mismatches(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Units whose person records show more casualties than the unit record."""
+    return casualties.unit_person_casualty_mismatches(_units(spark, extract_dir), _persons(spark, extract_dir))
+
+
+def linked_crash_groups(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Groups of crashes chained together by shared vehicles."""
+    return casualties.linked_crash_groups(_units(spark, extract_dir))
+
+
+def crash_table_cleaning(spark: SparkSession, extract_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store analysis-ready copies of all tables and return the kept persons."""
+    output_dir = output_dir or fresh_path(spark, "cleaned")
+    cleaning.clean_tables(load_extract(spark, extract_dir).by_name(), output_dir)
+    return cleaning.read_cleaned(spark, output_dir, "crash_persons")
+
+
+# -- what users did ------------------------------------------------------------
+
+
+def purchase_last_click(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every purchase with the user's latest click before it."""
+    return user_events.purchase_last_click(read_events(spark, extract_dir))
+
+
+def user_event_history(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every event with the pause before it and running totals up to it."""
+    return user_events.user_event_history(read_events(spark, extract_dir))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlens.functions.text import format_key_count
 from roadlens.plans import analyses
+from roadlens.session import stored
 from roadlens.sources.csv import read_delimited, read_single_column, write_single_csv
 from roadlens.sources.extract import read_table
 from roadlens.sources.schemas import TABLE_SCHEMAS
@@ -175,7 +177,7 @@ def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     """Read a written report back with its report schema."""
     if len(schema.fields) == 1:
         return read_single_column(spark, folder, schema.fields[0])
-    return read_delimited(spark, folder, schema)
+    return read_delimited(spark, folder, schema, multi_line=True)
 
 
 def run_report(
@@ -202,13 +204,15 @@ CONFIG_TABLE_KEYS = {
 }
 
 
-def tables_from_config(spark: SparkSession, inputs: Mapping[str, str], code: str) -> dict[str, DataFrame]:
+def tables_from_config(spark: SparkSession, inputs: Mapping, code: str) -> dict[str, DataFrame]:
     """Declare scans of the tables analysis ``code`` needs, from a configuration's input mapping.
 
     ``inputs`` holds ``inputpath`` (a folder) and a file name per table key
     (``units``, ``person``, ``charges``, ``damages``, ``endorse``,
     ``restrict``).  Files ending in ``.csv`` are read as header CSV bound by
-    position to the declared schema; other files are read as Parquet.
+    position to the declared schema; other files are read as Parquet.  Texts may
+    hold line breaks, so each CSV file is read by one task; where none does,
+    ``"multi_line": false`` lets many tasks share a large file.
     """
     base = inputs["inputpath"].rstrip("/")
     by_table = {table: key for key, table in CONFIG_TABLE_KEYS.items()}
@@ -217,7 +221,7 @@ def tables_from_config(spark: SparkSession, inputs: Mapping[str, str], code: str
         path = f"{base}/{inputs[by_table[table]]}"
         schema = TABLE_SCHEMAS[table]
         if path.lower().endswith(".csv"):
-            tables[table] = read_delimited(spark, path, schema)
+            tables[table] = read_delimited(spark, path, schema, multi_line=inputs.get("multi_line", True))
         else:
             tables[table] = spark.read.schema(schema).parquet(path)
     return tables
@@ -243,3 +247,19 @@ def extract_tables(spark: SparkSession, extract_dir: str, code: str, fmt: str =
         raise ValueError(f"unknown analysis {code!r}; expected one of {ANALYSIS_CODES}")
     return {t: read_table(spark, extract_dir, t, fmt) for t in ANALYSIS_TABLES[code]}
 
+
+def run_all_reports(spark: SparkSession, extract_dir: str, output_dir: str, fmt: str = "csv") -> DataFrame:
+    """Run all ten reports over one extract and return what they wrote.
+
+    Every table is read from the extract once and kept as a typed copy in the shared folder for all reports.  Each
+    report replaces its folder ``<output_dir>/<code>``.  Returns one row for each written one: ``analytics_code``
+    and ``fields``, its values as text in column order, without the question of a labelled answer.
+    """
+    names = sorted({t for tables in ANALYSIS_TABLES.values() for t in tables})
+    tables = {t: stored(read_table(spark, extract_dir, t, fmt), t) for t in names}
+    written = []
+    for code in ANALYSIS_CODES:
+        rows = run_report(spark, tables, code, output_dir)
+        values = [F.col(c).cast("string") for c in rows.columns if not (code in LABELS and c == "a")]
+        written.append(rows.select(F.lit(code).alias("analytics_code"), F.array(*values).alias("fields")))
+    return reduce(DataFrame.unionByName, written)

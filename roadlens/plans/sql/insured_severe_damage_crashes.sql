@@ -9,5 +9,5 @@ WHERE NOT EXISTS (
     SELECT 1 FROM crash_damages d
     WHERE d.CRASH_ID = u.CRASH_ID AND contains(d.DAMAGED_PROPERTY, 'NO DAMAGE')
   )
-  AND (coalesce(TRY_CAST(regexp_extract(u.VEH_DMAG_SCL_1_ID, '[0-9]+', 0) AS INTEGER) > 4, false)
-       OR coalesce(TRY_CAST(regexp_extract(u.VEH_DMAG_SCL_2_ID, '[0-9]+', 0) AS INTEGER) > 4, false))
+  AND (coalesce(TRY_CAST(regexp_extract(u.VEH_DMAG_SCL_1_ID, '[0-9]+', 0) AS DOUBLE) > 4, false)
+       OR coalesce(TRY_CAST(regexp_extract(u.VEH_DMAG_SCL_2_ID, '[0-9]+', 0) AS DOUBLE) > 4, false))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.sources.csv import read_delimited
-from roadlens.sources.schemas import TABLE_SCHEMAS
+from roadlens.sources.schemas import EVENTS, TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -25,17 +25,25 @@ def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one extract table by its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Read one extract table by its declared schema.
+
+    CSV texts may hold line breaks unless ``multi_line`` is off, which lets many tasks share one file.
+    """
     schema = TABLE_SCHEMAS[table]
     path = table_path(base_dir, table, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_delimited(spark, path, schema)
+        return read_delimited(spark, path, schema, multi_line=multi_line)
     raise ValueError(f"unsupported extract format {fmt!r}; use 'parquet' or 'csv'")
 
 
+def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user events that lie beside the extract."""
+    return spark.read.schema(EVENTS).parquet(table_path(base_dir, "events"))
+
+
 @dataclass(frozen=True)
 class CrashExtract:
     """The six tables of one extract, as lazily read DataFrames."""

@@ -9,7 +9,7 @@ death), stays text so that leading zeros and placeholders survive.
 
 from __future__ import annotations
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 
 def _schema(columns: list[tuple[str, object]]) -> StructType:
@@ -129,3 +129,15 @@ NON_NULL_CRASH_ID_TABLES = ("crash_units", "crash_persons")
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+
+# What users of the published reports did on the site; no part of a crash extract.
+EVENTS = _schema(
+    [
+        ("event_id", _LONG),
+        ("ts", TimestampNTZType()),
+        ("user_id", _LONG),
+        ("event_type", _STR),
+        ("value", DoubleType()),
+        ("props", _STR),
+    ]
+)

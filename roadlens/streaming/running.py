@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from roadlens.functions.predicates import is_licensed_driver, is_two_wheeler
 from roadlens.operators.joins import distinct_keys, keyed_counts
-from roadlens.session import fresh_path
+from roadlens.session import fresh_path, read_if_written
 from roadlens.sources.schemas import UNIT_KEY
 
 
@@ -139,6 +139,6 @@ def start_snapshot_query(
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str, schema: StructType) -> DataFrame:
     """The last published result of a snapshot query; no rows while nothing is published."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{snapshot_dir}/published")
+    published = read_if_written(spark, f"{snapshot_dir}/published", PUBLISHED)
     last = published.agg(F.max_by("folder", "batch")).first()[0]
     return spark.read.schema(schema).parquet(f"{snapshot_dir}/{last}") if last else spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ TABLES = [
     "crash_damages",
     "driver_endorsements",
     "driver_restrictions",
+    "events",
 ]
 
 
@@ -35,8 +36,9 @@ def duckdb_rows(extract_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
-    if isinstance(v, float) and math.isfinite(v) and v == int(v):
-        return int(v)
+    if isinstance(v, float) and math.isfinite(v):
+        # Sums of floating-point values depend on their order in the last digits.
+        return int(v) if v == int(v) else float(f"{v:.9g}")
     return v
 
 
