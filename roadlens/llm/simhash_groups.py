@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.components import connected_components
 from roadlens.llm.storage import stored
+from roadlens.operators.components import connected_components
 
 WORD = re.compile(r"[^ \t-\r]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}

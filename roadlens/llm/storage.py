@@ -1,22 +1,12 @@
-"""Intermediate tables in the shared folder of the cluster."""
+"""Tables of a corpus folder, and intermediate tables in the shared folder of the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.session import fresh_path
+from roadlens.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` beneath ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it was running,
-    and later stages know the table's true size when they choose a join.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
