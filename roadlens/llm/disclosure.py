@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ PATTERNS = {
 }
 TERM = r"\p{L}{2,}+"
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,match:string>>"
+MENTIONS = "array<struct<start:int,order:int,end:int,kind:string,match:string,before:string,after:string>>"
+#: Matches whose spans are gathered together.  Arrays are copied whenever they grow, so they are grown in blocks.
+BLOCK = 256
 
 
 @dataclass
@@ -32,12 +36,18 @@ class Disclosure:
     word, those from ``remove`` on are removed.  p(entity | term) is estimated from the different
     surroundings that they share, since copies of one passage prove nothing, and from ``prior_weight``
     more in which the entity is as likely as anywhere.  So a term seen once with a rare entity counts, but less.
+
+    No entity counts for more than ``most_bits``, so that a term must be as rare in a large corpus as in a small
+    one.  A term is replaced beside the entities that it reveals, and in all texts once it shares
+    ``least_everywhere`` different surroundings with one of them.
     """
 
     window_words: int = 6
     prior_weight: float = 1.0
     generalise: float = 0.8
     remove: float = 0.95
+    most_bits: float = 10.0
+    least_everywhere: int = 4
 
 
 def is_personal(kind: str, match: Column) -> Column:
@@ -68,24 +78,56 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, place: total + value(place)) % 10 == 0
 
 
-def _spans(text: Column, pattern: Column, kind: str, order: int) -> Column:
-    """Matches as spans in code points, end exclusive; the text between the matches gives their offsets."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _spans(text: Column, pattern: Column, kind: str, order: int, reach: int = 0) -> Column:
+    """Matches as spans in code points, end exclusive; the text between the matches gives their offsets.
+
+    With ``reach`` the spans also hold so many characters of the text before and after them, up to the next match.
+    """
+    kept = MENTIONS if reach else SPANS
     # Most numbers are too short for a card; they are passed over before they fill the array.
     least = 12 if kind == "card" else 1
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"))
-        spans = F.when(F.length(pair["match"]) >= least, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
+    def parts(between: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        if not reach:
+            return F.zip_with(between, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        gaps = F.zip_with(between, F.slice(between, 2, F.size(between)), lambda gap, after: F.struct(gap.alias("gap"), after.alias("after")))
+        return F.zip_with(gaps, found, lambda g, match: F.struct(g["gap"].alias("gap"), match.alias("match"), g["after"].alias("after")))
+
+    def width(part: Column) -> Column:
+        return F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+
+    def step(state: Column, part: Column) -> Column:
+        begin, end = state["at"] + F.length(part["gap"]), state["at"] + width(part)
+        fields = [begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("match")]
+        if reach:
+            fields += [F.right(part["gap"], F.lit(reach)).alias("before"), F.left(F.coalesce(part["after"], F.lit("")), F.lit(reach)).alias("after")]
+        spans = F.when(F.length(part["match"]) >= least, F.array_append(state["spans"], F.struct(*fields))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.cast(kept).alias("spans"))
 
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(F.array().cast(SPANS))
+    def starts(blocks: Column) -> Column:
+        """Where each block begins."""
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("list"))
+        widths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, part: total + width(part)))
+        following = F.aggregate(
+            widths, first, lambda s, w: F.struct((s["at"] + w).alias("at"), F.array_append(s["list"], s["at"]).alias("list")), lambda s: s["list"]
+        )
+        return following
+
+    def gathered(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(kept).alias("spans")), step, lambda state: state["spans"])
+
+    def in_blocks(all_parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(all_parts, i * BLOCK + 1, BLOCK))
+
+    found = _let(_let(_let(F.split(text, pattern, -1), parts), in_blocks), lambda blocks: F.flatten(F.zip_with(blocks, starts(blocks), gathered)))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(kept))
 
 
 def personal_spans(text: Column) -> Column:
@@ -93,32 +135,50 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_personal_spans(text, kind, order) for order, kind in enumerate(KINDS)]))
 
 
-def _personal_spans(text: Column, kind: str, order: int) -> Column:
-    return F.filter(_spans(text, F.lit(PATTERNS[kind]), kind, order), lambda span: is_personal(kind, span["match"]))
+def _personal_spans(text: Column, kind: str, order: int, reach: int = 0) -> Column:
+    return F.filter(_spans(text, F.lit(PATTERNS[kind]), kind, order, reach), lambda span: is_personal(kind, span["match"]))
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
-    """Terms that reveal a protected entity: ``term`` and ``told``, the share of the entity's bits it tells.
+def _mentions(rows: DataFrame, limits: Disclosure) -> DataFrame:
+    """Every mention of an entity in ``rows`` of ``id`` and ``text``, with the terms near it and their places.
 
-    An entity is one e-mail address, IP address, card or phone number; its surroundings are the
-    ``window_words`` words on either side of a mention.  How often a term stands in texts
-    without the entity is counted over the whole corpus.
+    Returns ``id``, ``digest`` (of the text, since ids may repeat), ``entity`` and ``near``, structs of
+    ``start``, ``end`` and ``term``.  No text leaves the scan.
     """
-    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    mentions = rows.select("_text", F.explode(personal_spans(F.col("_text"))).alias("span"))
-    reach = limits.window_words * 20
-    start = F.greatest(F.lit(0), F.col("span.start") - reach)
-    left = F.substring(F.col("_text"), start + 1, F.col("span.start") - start)
-    right = F.substring(F.col("_text"), F.col("span.end") + 1, F.lit(reach))
-    near = F.concat(F.slice(F.reverse(_terms(left)), 1, limits.window_words), F.slice(_terms(right), 1, limits.window_words))
+    reach = limits.window_words * 40
+    text = F.coalesce("text", F.lit(""))
+    personal = F.concat(*[_personal_spans(text, kind, order, reach) for order, kind in enumerate(KINDS)])
+    found = rows.select("id", F.xxhash64("text").alias("digest"), F.explode(personal).alias("span"))
+
+    def terms(side: str, offset: Column) -> Column:
+        # A word that the reach cuts off is none.
+        whole = F.length(F.col(f"span.{side}")) < reach
+        inner = F.filter(_words(F.col(f"span.{side}")), lambda w: whole | ((w["start"] > 0) & (w["end"] < reach)))
+        return F.transform(inner, lambda w: F.struct((w["start"] + offset).alias("start"), (w["end"] + offset).alias("end"), F.lower(w["match"]).alias("term")))
+
+    before = F.reverse(terms("before", F.col("span.start") - F.length("span.before")))
+    near = F.concat(F.slice(before, 1, limits.window_words), F.slice(terms("after", F.col("span.end")), 1, limits.window_words))
     entity = F.when(F.col("span.kind").isin("card", "phone"), _digits(F.col("span.match"))).otherwise(F.lower("span.match"))
-    near = mentions.select(F.xxhash64(entity).alias("entity"), F.array_sort(F.array_distinct(near)).alias("terms"))
-    near = stored(near.groupBy("entity", "terms").agg(F.count("*").alias("mentions")), "entity-contexts")
+    return found.select("id", "digest", F.xxhash64(entity).alias("entity"), near.alias("near"))
+
+
+def _words(text: Column) -> Column:
+    return _spans(text, F.lit(TERM), "term", 0)
+
+
+def _revealing(rows: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
+    """Pairs of an ``entity`` and a ``term`` that reveals it, with ``told`` and ``contexts``, the different surroundings they share.
+
+    Surroundings are the ``window_words`` words on either side of a mention, up to the next entity of its kind.  How
+    often a term stands in texts without the entity is counted over the whole corpus.
+    """
+    terms = F.array_sort(F.array_distinct(F.transform("near", lambda w: w["term"]))).alias("terms")
+    near = stored(mentions.select("entity", terms).groupBy("entity", "terms").agg(F.count("*").alias("mentions")), "entity-contexts")
     seen = near.select("entity", "mentions", F.explode("terms").alias("term"))
     together = seen.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("mentions").alias("together"))
     beside_any = seen.groupBy("term").agg(F.sum("mentions").alias("beside_any"))
     known = near.groupBy("entity").agg(F.sum("mentions").alias("mentioned"))
-    anywhere = F.least(F.lit(1.0), F.col("mentioned") / F.lit(rows.count() + 1))
+    anywhere = F.least(F.lit(1.0), F.greatest(F.col("mentioned") / F.lit(rows.count() + 1), F.lit(2.0**-limits.most_bits)))
 
     def told(occurrences: Column) -> Column:
         different = F.col("contexts") * occurrences / F.col("together")
@@ -128,36 +188,54 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure
     # Words that stand beside many entities cannot reveal one, however often they occur elsewhere.
     likely = together.join(beside_any, "term").join(known, "entity").where(told(F.col("beside_any")) >= limits.generalise)
     likely = stored(likely, "likely-terms")
-    if likely.isEmpty():
-        return likely.select("term", F.lit(0.0).alias("told"))
-    spread = rows.select(F.explode(F.array_distinct(_terms(F.col("_text")))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    spread = rows.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     judged = likely.join(spread, "term").withColumn("told", told(F.greatest("docs", "beside_any")))
-    return judged.groupBy("term").agg(F.max("told").alias("told")).where(F.col("told") >= limits.generalise)
+    return judged.select("entity", "term", "told", "contexts").where(F.col("told") >= limits.generalise)
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
+    """Terms that reveal a protected entity: ``term`` and ``told``, the share of the entity's bits it tells.
 
+    An entity is one e-mail address, IP address, card or phone number.
+    """
+    rows = docs.select(F.lit(0).alias("id"), F.col(f"`{text_col}`").alias("text"))
+    mentions = stored(_mentions(rows, limits), "mentions")
+    return _revealing(rows, mentions, limits).groupBy("term").agg(F.max("told").alias("told"))
 
-def _any_of(terms: Column) -> Column:
-    """Pattern of whole words, in any letter case, that are among the terms; these hold letters only."""
-    return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
 
+def _term_spans(rows: DataFrame, limits: Disclosure) -> DataFrame:
+    """The revealing terms of each text: ``id``, ``digest`` and ``terms``, spans by start.
 
-def _with_terms(docs: DataFrame, id_col: str, text_col: str, limits: Disclosure) -> DataFrame:
-    """Adds ``_terms_removed`` and ``_terms_generalised``: the revealing terms of each text, null where there are none."""
-    terms = stored(revealing_terms(docs, text_col, limits), "revealing-terms")
-    none = F.lit(None).cast("array<string>")
-    if terms.isEmpty():
-        return docs.withColumns({"_terms_removed": none, "_terms_generalised": none})
-    words = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("term")).join(terms, "term")
+    Only places and terms are joined and shuffled, never a text.
+    """
+    mentions = stored(_mentions(rows, limits), "mentions")
+    revealing = stored(_revealing(rows, mentions, limits), "revealing-terms")
+    beside = mentions.select("id", "digest", "entity", F.inline("near")).join(revealing.select("entity", "term", "told"), ["entity", "term"])
+    places = beside.select("id", "digest", "start", "end", "term", "told")
+    everywhere = revealing.where(F.col("contexts") >= limits.least_everywhere).groupBy("term").agg(F.max("told").alias("told"))
+    everywhere = stored(everywhere, "terms-for-all-texts")
+    if not everywhere.isEmpty():
+        words = rows.select("id", F.xxhash64("text").alias("digest"), F.explode(_words(F.col("text"))).alias("word"))
+        words = words.select("id", "digest", "word.start", "word.end", F.lower("word.match").alias("term"))
+        places = places.unionByName(words.join(everywhere, "term").select(*places.columns))
     removed = F.col("told") >= limits.remove
-    own = words.groupBy("_id").agg(
-        F.collect_set(F.when(removed, F.col("term"))).alias("_terms_removed"), F.collect_set(F.when(~removed, F.col("term"))).alias("_terms_generalised")
+    different = places.groupBy("id", "digest", "start", "end", "term").agg(F.max("told").alias("told"))
+    span = F.struct(
+        "start",
+        F.when(removed, len(KINDS)).otherwise(len(KINDS) + 1).alias("order"),
+        "end",
+        F.when(removed, "removed").otherwise("generalised").alias("kind"),
+        F.col("term").alias("match"),
     )
-    own = stored(own, "terms-of-texts")
-    joined = docs.join(own, docs[id_col].eqNullSafe(own["_id"]), "left").drop(own["_id"])
-    return joined.withColumns({c: F.when(F.size(c) > 0, F.col(c)) for c in ("_terms_removed", "_terms_generalised")})
+    return stored(different.groupBy("id", "digest").agg(F.array_sort(F.collect_list(span)).cast(SPANS).alias("terms")), "term-spans")
+
+
+def _join_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Adds ``terms`` to rows with ``id`` and ``digest``; rows without any get an empty array."""
+    found = terms.withColumnsRenamed({"id": "_id", "digest": "_digest"})
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return rows.join(found, same, "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPANS)))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
@@ -167,32 +245,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     numbers) and ``terms`` (spans of terms to remove or generalise), one row per input row; other
     columns are not read.  Spans hold start, order, end, kind and match.  Null and empty texts have none.
     """
-    rows = docs.select(F.col(id_col).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    rows = _with_terms(rows, "_key", "_text", limits)
-    text = F.col("_text")
-    return rows.select(F.col("_key").alias(id_col), personal_spans(text).alias("personal"), _term_spans(text).alias("terms"))
-
-
-def _term_spans(text: Column) -> Column:
-    """The revealing terms of a text, as listed by ``_with_terms``."""
-    none = F.array().cast(SPANS)
-    removed = F.coalesce(_spans(text, _any_of(F.col("_terms_removed")), "removed", len(KINDS)), none)
-    generalised = F.coalesce(_spans(text, _any_of(F.col("_terms_generalised")), "generalised", len(KINDS) + 1), none)
-    return F.array_sort(F.concat(removed, generalised))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    found = rows.select("id", F.xxhash64("text").alias("digest"), personal_spans(F.coalesce("text", F.lit(""))).alias("personal"))
+    return _join_terms(found, _term_spans(rows, limits)).select(F.col("id").alias(id_col), "personal", "terms")
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
     """Replace personal data by its kind in brackets, drop revealing terms, and generalise weaker ones to ``[TERM]``.
 
-    Returns the columns of ``docs`` with ``text_col`` changed.  Null texts stay null.  Everything is
+    Returns the columns of ``docs`` with ``text_col`` changed, whatever their names are.  Null texts stay null.  Everything is
     found in the original text.  Spans that overlap are replaced as one, by the kind of the first personal data in them.
     """
-    rows = _with_terms(docs, id_col, text_col, limits)
-    text = F.col(text_col)
-    rows = rows.withColumn("_spans_found", F.array_sort(F.concat(personal_spans(text), _term_spans(text))))
-    found = F.col("_spans_found")
-    rows = rows.withColumn(text_col, F.when(F.size(found) > 0, _replaced(text, found)).otherwise(text))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    terms = _term_spans(rows.select("id", "text"), limits)
+    joined = _join_terms(rows.withColumn("digest", F.xxhash64("text")), terms)
+    text = F.col("text")
+    spans = F.array_sort(F.concat(personal_spans(F.coalesce(text, F.lit(""))), F.col("terms")))
+    changed = _let(spans, lambda found: F.when(F.size(found) > 0, _replaced(text, found)).otherwise(text))
+    return joined.select(*[(changed if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def _replaced(text: Column, spans: Column) -> Column:
