@@ -148,11 +148,14 @@ def learn_languages(
     """Build the automata from a bounded sample of labelled text.
 
     Each language gives ``sample_texts`` texts, chosen by a hash of the text so that the choice
-    does not depend on their order, each with a share of ``sample_chars`` characters; repeated texts count once.
+    does not depend on their order, each with a share of ``sample_chars`` characters from a place that the hash
+    chooses too, so that shared headers and footers do not fill the sample; repeated texts count once.
     Rows with a null or empty label or text teach nothing.
     """
     part = 2 * sample_chars // sample_texts
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.substring(text_col, 1, part).alias("text"))
+    key = F.xxhash64(text_col)
+    place = F.pmod(key, F.greatest(F.length(text_col) - part, F.lit(0)) + 1).cast("int") + 1
+    rows = labelled.select(F.col(lang_col).alias("lang"), key.alias("key"), F.substring(F.col(text_col), place, F.lit(part)).alias("text"))
     order = Window.partitionBy("lang").orderBy("key")
     once = rows.where("lang <> '' and text <> ''").groupBy("lang", "key").agg(F.min("text").alias("text"))
     # A frequent language is thinned out in parts first, so that no task sees all of it.

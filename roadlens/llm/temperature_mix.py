@@ -13,6 +13,8 @@ from roadlens.llm.storage import stored
 #: Exponents tried at once; each pass over the source table narrows the search by this factor.
 TRIED_AT_ONCE = 31
 PASSES = 5
+#: Fewest blocks of a source, so that small sources are spread over the mix too.
+LEAST_BLOCKS = 64
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -40,8 +42,8 @@ def mix_sources(
 
     ``budget_tokens`` is what the mix should hold; None takes the smallest budget that reads
     every row at least once, so that nothing is lost and rare sources repeat.  A source's rows lie in
-    blocks of about ``block_tokens`` tokens, and every pass takes the blocks in another
-    random order; the last pass stops within the block in which the source's budget ends.
+    blocks of at most about ``block_tokens`` tokens, and every pass takes the blocks in another
+    order; the last pass stops within the block in which the source's budget ends.
 
     Returns all columns of ``docs`` and ``_pass`` (from 0) and ``_position`` (0 to 1, the place in
     the mix at which sources keep their weights), one row each time a row is read.  A null source is a
@@ -60,18 +62,30 @@ def mix_sources(
     plan = _plan(sizes, budget_tokens, max_repeats, least_entropy).withColumnRenamed("source", "planned")
     joined = rows.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").drop("planned")
     joined = joined.withColumn("repeats", F.coalesce("repeats", F.lit(1.0)))
-    joined = joined.withColumn("block", F.pmod("key", F.coalesce(F.ceil(F.col("size") / block_tokens), F.lit(1))))
+    # A power of two, so that every odd step visits each block once.
+    wanted = F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.coalesce("size", F.lit(1)) / block_tokens))
+    joined = joined.withColumn("blocks", F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("long"))
+    joined = joined.withColumn("block", F.pmod("key", "blocks"))
     whole = F.floor("repeats").cast("int")
     every = joined.where(whole > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), whole - 1)))
     mixed = every.unionByName(_last_pass(joined.where(F.col("repeats") > whole).withColumn("pass", whole)))
-    place = (F.col("pass") + F.pmod(F.xxhash64("block", "pass"), F.lit(1 << 20)) / (1 << 20)) / F.col("repeats")
+    # Rows lie in their block's share of the pass, at a place of their own.
+    inside = F.pmod(F.xxhash64("key", "pass"), F.lit(1 << 20)) / (1 << 20)
+    place = (F.col("pass") + (_turn() + inside) / F.col("blocks")) / F.col("repeats")
     return mixed.select("row.*", F.col("pass").alias("_pass"), F.least(place, F.lit(1.0)).alias("_position"))
 
 
+def _turn() -> Column:
+    """When a block's turn comes in a pass: a permutation of the source's blocks that differs by source and pass."""
+    step = F.pmod(F.xxhash64("source", "pass"), F.col("blocks")).bitwiseOR(F.lit(1))
+    first = F.pmod(F.xxhash64("pass", "source"), F.col("blocks"))
+    return F.pmod(step * F.col("block") + first, F.col("blocks"))
+
+
 def _last_pass(rows: DataFrame) -> DataFrame:
     """Rows of the blocks, in this pass's order, that the rest of each source's budget reaches."""
-    blocks = rows.groupBy("source", "block", "pass", "repeats", "size").agg(F.sum("tokens").alias("held"))
-    before = Window.partitionBy("source").orderBy(F.xxhash64("block", "pass"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("source", "block", "blocks", "pass", "repeats", "size").agg(F.sum("tokens").alias("held"))
+    before = Window.partitionBy("source").orderBy(_turn()).rowsBetween(Window.unboundedPreceding, -1)
     rest = (F.col("repeats") - F.col("pass")) * F.col("size")
     reached = blocks.withColumn("room", rest - F.coalesce(F.sum("held").over(before), F.lit(0))).where("room > 0")
     reached = stored(reached.select(F.col("source").alias("from"), F.col("block").alias("reached"), "room", "held"), "mix-blocks")

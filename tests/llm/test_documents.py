@@ -293,3 +293,45 @@ def test_fold_of_held_out_rows_depends_on_the_id(spark, data_dir):
     assert len(rows) == len({r["doc_id"] for r in rows})
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in rows)
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_a_shared_header_in_another_language_does_not_mislead(spark):
+    """Invented languages; every text opens with the same 300 characters of a third one."""
+    header = made_up_text(80, 77, "xyzuvw")[:300] + "\n"
+    texts = [header + made_up_text(200, i, "abcdefg" if i % 2 else "efghijk") for i in range(60)]
+    model = learn_languages(table(spark, texts, ["xx" if i % 2 else "yy" for i in range(60)]))
+    new = table(spark, [made_up_text(12, 900 + i, "abcdefg" if i % 2 else "efghijk") for i in range(40)])
+    rows = identify_language(new, model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows] == ["xx" if i % 2 else "yy" for i in range(40)]
+
+
+def test_every_part_of_the_mix_holds_each_source_by_weight(spark):
+    sources = ["big"] * 6000 + ["middle"] * 3000 + [f"small {i}" for i in range(1000)]
+    docs = table(spark, ["a b c"] * 10_000, sources=sources)
+    rows = mix_sources(docs, max_repeats=2.0, block_tokens=100).select("source", "_position", "_pass", "doc_id").collect()
+    for name in ("big", "middle", "small"):
+        own = [r["_position"] for r in rows if r["source"].startswith(name)]
+        tenths = Counter(int(min(p, 0.999999) * 10) for p in own)
+        assert all(abs(tenths[i] - len(own) / 10) < 0.1 * len(own) / 10 + 3 * (len(own) / 10) ** 0.5 for i in range(10))
+    order = {n: [r["doc_id"] for r in sorted(rows, key=lambda r: r["_position"]) if r["_pass"] == n and r["source"] == "middle"] for n in (0, 1)}
+    assert order[0][: len(order[1])] != order[1]
+
+
+def test_thin_evidence_changes_only_texts_with_the_entity(spark):
+    """A made-up name that stands beside a made-up address once, and one that does so in five surroundings."""
+    near = ["hello there thinly jo@example.org hello there", *[f"hello {made_up_text(3, 40 + i)} thickly al@example.org there" for i in range(5)]]
+    far = ["hello thinly there again", "hello thickly there again"]
+    docs = table(spark, [*near, *far, *[f"hello there again {made_up_text(9, 100 + i)}" for i in range(400)]])
+    texts = [r["text"] for r in remove_personal_data(docs).orderBy("doc_id").collect()]
+    assert "thinly" not in texts[0] and texts[6] == far[0]
+    assert not any("thickly" in t for t in texts)
+    assert texts[8:] == [r["text"] for r in docs.where("doc_id >= 8").orderBy("doc_id").collect()]
+
+
+def test_spans_of_a_long_log_equal_plain_patterns(spark):
+    """Made-up addresses, more than fit into one block."""
+    text = " ".join(f"é10.{i % 300}.7.{i % 256} u{i}@example.org" for i in range(3000))
+    found = find_personal_data(table(spark, [text])).first()["personal"]
+    expected = [(m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)]
+    expected += [(m.start(), m.end()) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text) if all(int(x) < 256 for x in m.group().split("."))]
+    assert [(s["start"], s["end"]) for s in found] == sorted(expected)

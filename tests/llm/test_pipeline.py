@@ -8,13 +8,15 @@ import corpus_pipeline
 def test_stages_keep_the_columns_and_take_effect(spark):
     words = ["lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor " + f"incididunt{i} " * 3 for i in range(20)]
     texts = [*words, words[0], "12345 67890", None, "", words[1] + " write to made.up@example.com"]
-    rows = [(i, t, "la", "s1" if i % 3 else "s2", len(t or ""), "x") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, node string")
+    clashing = ["node", "_language", "lang_pred", "lang_score", "_pass", "_position", "terms", "digest", "_id", "key", "row", "id", "tokens"]
+    rows = [(i, t, "la", "s1" if i % 3 else "s2", len(t or ""), *["x"] * len(clashing)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in clashing))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
         assert docs.columns == columns
         kept[name] = {r["doc_id"]: r["text"] for r in docs.collect()}
+        assert all(r[c] == "x" for r in docs.collect() for c in clashing)
     assert not {21, 22, 23} & set(kept["language"]) and 20 in kept["language"]
     assert 20 not in kept["near copies"] and 0 in kept["near copies"]
     assert not any("@" in t for t in kept["personal data"].values())
