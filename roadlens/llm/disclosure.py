@@ -25,6 +25,8 @@ SPANS = "array<struct<start:int,order:int,end:int,kind:string,match:string>>"
 MENTIONS = "array<struct<start:int,order:int,end:int,kind:string,match:string,before:string,after:string>>"
 #: Matches whose spans are gathered together.  Arrays are copied whenever they grow, so they are grown in blocks.
 BLOCK = 256
+#: Terms for all texts that are searched without a join.
+LISTED_TERMS = 1000
 
 
 @dataclass
@@ -148,7 +150,8 @@ def _mentions(rows: DataFrame, limits: Disclosure) -> DataFrame:
     reach = limits.window_words * 40
     text = F.coalesce("text", F.lit(""))
     personal = F.concat(*[_personal_spans(text, kind, order, reach) for order, kind in enumerate(KINDS)])
-    found = rows.select("id", F.xxhash64("text").alias("digest"), F.explode(personal).alias("span"))
+    # The outer form, since Spark filters by the array before a plain explode, and so computes it again.
+    found = rows.select("id", F.xxhash64("text").alias("digest"), F.explode_outer(personal).alias("span")).where("span is not null")
 
     def terms(side: str, offset: Column) -> Column:
         # A word that the reach cuts off is none.
@@ -189,7 +192,7 @@ def _revealing(rows: DataFrame, mentions: DataFrame, limits: Disclosure) -> Data
     likely = together.join(beside_any, "term").join(known, "entity").where(told(F.col("beside_any")) >= limits.generalise)
     likely = stored(likely, "likely-terms")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    spread = rows.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
+    spread = rows.select(F.explode_outer(words).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     judged = likely.join(spread, "term").withColumn("told", told(F.greatest("docs", "beside_any")))
     return judged.select("entity", "term", "told", "contexts").where(F.col("told") >= limits.generalise)
 
@@ -215,10 +218,9 @@ def _term_spans(rows: DataFrame, limits: Disclosure) -> DataFrame:
     places = beside.select("id", "digest", "start", "end", "term", "told")
     everywhere = revealing.where(F.col("contexts") >= limits.least_everywhere).groupBy("term").agg(F.max("told").alias("told"))
     everywhere = stored(everywhere, "terms-for-all-texts")
-    if not everywhere.isEmpty():
-        words = rows.select("id", F.xxhash64("text").alias("digest"), F.explode(_words(F.col("text"))).alias("word"))
-        words = words.select("id", "digest", "word.start", "word.end", F.lower("word.match").alias("term"))
-        places = places.unionByName(words.join(everywhere, "term").select(*places.columns))
+    terms = [r["term"] for r in everywhere.limit(LISTED_TERMS + 1).collect()]
+    if terms:
+        places = places.unionByName(_places(rows, everywhere, terms).join(everywhere, "term").select(*places.columns))
     removed = F.col("told") >= limits.remove
     different = places.groupBy("id", "digest", "start", "end", "term").agg(F.max("told").alias("told"))
     span = F.struct(
@@ -231,6 +233,26 @@ def _term_spans(rows: DataFrame, limits: Disclosure) -> DataFrame:
     return stored(different.groupBy("id", "digest").agg(F.array_sort(F.collect_list(span)).cast(SPANS).alias("terms")), "term-spans")
 
 
+def _places(rows: DataFrame, everywhere: DataFrame, terms: list[str]) -> DataFrame:
+    """Where the terms for all texts stand: ``id``, ``digest``, ``start``, ``end`` and ``term``.
+
+    Few terms are sent along with the plan.  Of more than ``LISTED_TERMS``, a join tells which texts hold which.
+    """
+    texts = rows.select("id", F.xxhash64("text").alias("digest"), "text")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    if len(terms) <= LISTED_TERMS:
+        texts = texts.withColumn("held", F.array_intersect(words, F.array(*map(F.lit, terms))))
+    else:
+        found = texts.select("id", "digest", F.explode_outer(words).alias("term")).join(everywhere, "term")
+        found = stored(found.groupBy("id", "digest").agg(F.collect_set("term").alias("held")), "texts-with-terms").withColumnsRenamed({"id": "_id", "digest": "_digest"})
+        texts = texts.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")))
+    # These hold letters only, so they need no quoting.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
+    spans = F.when(F.size("held") > 0, _spans(F.col("text"), pattern, "term", 0))
+    found = texts.select("id", "digest", F.explode_outer(spans).alias("word")).where("word is not null")
+    return found.select("id", "digest", "word.start", "word.end", F.lower("word.match").alias("term"))
+
+
 def _join_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Adds ``terms`` to rows with ``id`` and ``digest``; rows without any get an empty array."""
     found = terms.withColumnsRenamed({"id": "_id", "digest": "_digest"})
