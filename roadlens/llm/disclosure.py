@@ -20,6 +20,9 @@ PATTERNS = {
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What a text must hold to have any data of a kind; quicker to look for than the kind's pattern.
+SIGNS = {"email": "@", "phone": "+"}
+CARD_DIGITS = r"[0-9](?:[\x20-]?+[0-9]){11}"
 TERM = r"\p{L}{2,}+"
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,match:string>>"
 MENTIONS = "array<struct<start:int,order:int,end:int,kind:string,match:string,before:string,after:string>>"
@@ -138,20 +141,33 @@ def personal_spans(text: Column) -> Column:
 
 
 def _personal_spans(text: Column, kind: str, order: int, reach: int = 0) -> Column:
-    return F.filter(_spans(text, F.lit(PATTERNS[kind]), kind, order, reach), lambda span: is_personal(kind, span["match"]))
+    found = F.filter(_spans(text, F.lit(PATTERNS[kind]), kind, order, reach), lambda span: is_personal(kind, span["match"]))
+    if kind == "ip":
+        return found
+    possible = F.regexp_like(text, F.lit(CARD_DIGITS)) if kind == "card" else F.contains(text, F.lit(SIGNS[kind]))
+    return F.when(possible, found).otherwise(F.array().cast(MENTIONS if reach else SPANS))
+
+
+def _reach(limits: Disclosure) -> int:
+    """The characters in which the words around a mention are looked for."""
+    return limits.window_words * 40
 
 
-def _mentions(rows: DataFrame, limits: Disclosure) -> DataFrame:
-    """Every mention of an entity in ``rows`` of ``id`` and ``text``, with the terms near it and their places.
+def _entities(rows: DataFrame, limits: Disclosure) -> DataFrame:
+    """The personal data in every row of ``id`` and ``text``, with the text around it.
 
-    Returns ``id``, ``digest`` (of the text, since ids may repeat), ``entity`` and ``near``, structs of
-    ``start``, ``end`` and ``term``.  No text leaves the scan.
+    Returns ``id``, ``digest`` (of the text, since ids may repeat) and ``personal``, one row per input row.  No
+    whole text leaves the scan.
     """
-    reach = limits.window_words * 40
     text = F.coalesce("text", F.lit(""))
-    personal = F.concat(*[_personal_spans(text, kind, order, reach) for order, kind in enumerate(KINDS)])
-    # The outer form, since Spark filters by the array before a plain explode, and so computes it again.
-    found = rows.select("id", F.xxhash64("text").alias("digest"), F.explode_outer(personal).alias("span")).where("span is not null")
+    personal = F.concat(*[_personal_spans(text, kind, order, _reach(limits)) for order, kind in enumerate(KINDS)])
+    return stored(rows.select("id", F.xxhash64("text").alias("digest"), personal.alias("personal")), "personal-data")
+
+
+def _mentions(entities: DataFrame, limits: Disclosure) -> DataFrame:
+    """Every mention of an entity: ``id``, ``digest``, ``entity`` and ``near``, the terms near it with ``start``, ``end`` and ``term``."""
+    reach = _reach(limits)
+    found = entities.select("id", "digest", F.explode("personal").alias("span"))
 
     def terms(side: str, offset: Column) -> Column:
         # A word that the reach cuts off is none.
@@ -203,16 +219,16 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", limits: Disclosure
     An entity is one e-mail address, IP address, card or phone number.
     """
     rows = docs.select(F.lit(0).alias("id"), F.col(f"`{text_col}`").alias("text"))
-    mentions = stored(_mentions(rows, limits), "mentions")
+    mentions = stored(_mentions(_entities(rows, limits), limits), "mentions")
     return _revealing(rows, mentions, limits).groupBy("term").agg(F.max("told").alias("told"))
 
 
-def _term_spans(rows: DataFrame, limits: Disclosure) -> DataFrame:
+def _term_spans(rows: DataFrame, entities: DataFrame, limits: Disclosure) -> DataFrame:
     """The revealing terms of each text: ``id``, ``digest`` and ``terms``, spans by start.
 
     Only places and terms are joined and shuffled, never a text.
     """
-    mentions = stored(_mentions(rows, limits), "mentions")
+    mentions = stored(_mentions(entities, limits), "mentions")
     revealing = stored(_revealing(rows, mentions, limits), "revealing-terms")
     beside = mentions.select("id", "digest", "entity", F.inline("near")).join(revealing.select("entity", "term", "told"), ["entity", "term"])
     places = beside.select("id", "digest", "start", "end", "term", "told")
@@ -268,8 +284,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are not read.  Spans hold start, order, end, kind and match.  Null and empty texts have none.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    found = rows.select("id", F.xxhash64("text").alias("digest"), personal_spans(F.coalesce("text", F.lit(""))).alias("personal"))
-    return _join_terms(found, _term_spans(rows, limits)).select(F.col("id").alias(id_col), "personal", "terms")
+    entities = _entities(rows, limits)
+    spans = F.transform("personal", lambda s: F.struct(*[s[n].alias(n) for n in ("start", "order", "end", "kind", "match")]))
+    found = entities.select("id", "digest", F.array_sort(spans).alias("personal"))
+    return _join_terms(found, _term_spans(rows, entities, limits)).select(F.col("id").alias(id_col), "personal", "terms")
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
@@ -279,7 +297,8 @@ def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found in the original text.  Spans that overlap are replaced as one, by the kind of the first personal data in them.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    terms = _term_spans(rows.select("id", "text"), limits)
+    texts = rows.select("id", "text")
+    terms = _term_spans(texts, _entities(texts, limits), limits)
     joined = _join_terms(rows.withColumn("digest", F.xxhash64("text")), terms)
     text = F.col("text")
     spans = F.array_sort(F.concat(personal_spans(F.coalesce(text, F.lit(""))), F.col("terms")))
