@@ -6,6 +6,7 @@ import json
 import re
 from functools import lru_cache
 
+import numpy as np
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
@@ -16,6 +17,10 @@ LONG_BLANKS = 1 << 17
 LONG_BLANK_RUN = re.compile(r"(?<!\s)\s{%d}" % LONG_BLANKS)
 
 
+def _has_long_blanks(text: str) -> bool:
+    return len(text) >= LONG_BLANKS and LONG_BLANK_RUN.search(text) is not None
+
+
 class ByteEncoder:
     """Encodes several times faster than the tokenizers library, which takes over where tiktoken would fail.
 
@@ -37,10 +42,15 @@ class ByteEncoder:
         self._file = tokenizer_file
 
     def encode(self, text: str) -> list[int]:
-        if len(text) >= LONG_BLANKS and LONG_BLANK_RUN.search(text):
+        if _has_long_blanks(text):
             return self._slow.encode(text, add_special_tokens=False).ids
         return self._fast.encode(text, allowed_special=self._allowed, disallowed_special=())
 
+    def encode_array(self, text: str) -> np.ndarray:
+        if _has_long_blanks(text):
+            return np.array(self.encode(text), dtype=np.uint32)
+        return self._fast.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
+
     @property
     def _slow(self) -> Tokenizer:
         tokenizer = Tokenizer.from_file(self._file)

@@ -107,15 +107,10 @@ def packed_examples(spark: SparkSession, folder: str) -> DataFrame:
 def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common its links are in all of them."""
     docs = read_table(spark, folder, "documents")
-    found = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
-
-    def listed(ids: Column) -> Column:
-        return F.array_join(ids.cast("array<string>"), ",")
-
-    shown = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["a"]), F.lit("|"), listed(g["b"]))), ";")
-    digest = F.when(F.size("groups") > 0, F.sha2(shown, 256)).otherwise("").alias("groups_sha256")
+    found = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"), groups_as_text=True)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     row = F.monotonically_increasing_id().alias("row")
-    aligned = stored(found.select(row, "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "links", digest), "aligned-tokens")
+    aligned = stored(found.select(row, "doc_id", "n_a", "n_b", "n_groups", "links", digest), "aligned-tokens")
     n_links = F.aggregate("links", F.lit(0).cast("long"), lambda total, link: total + link["pairs"]).alias("n_links")
     rows = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", n_links, "groups_sha256").join(rate_links(aligned), "row", "left")
     rated = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]

@@ -17,13 +17,14 @@ from roadlens.llm.storage import stored
 
 #: Terms of a matrix product that are held before they are added up.
 TERMS_AT_ONCE = 1 << 21
-#: Tokens whose results leave a task together.
-TOKENS_AT_ONCE = 1 << 20
+#: Tokens that are aligned at once, of as many texts as hold them.
+TOKENS_AT_ONCE = 1 << 18
 #: Links found in most documents are looked up in a table that every executor holds; it has fewer rows than this.
 COMMON_LINKS = 200_000
 NONE = np.empty(0, dtype=np.int64)
 
-ALIGNED = """n_a bigint, n_b bigint, groups array<struct<a: array<int>, b: array<int>>>,
+GROUPS, TEXT = "array<struct<a: array<int>, b: array<int>>>", "string"
+ALIGNED = """n_a bigint, n_b bigint, n_groups bigint, groups {groups},
     links array<struct<a: int, b: int, pairs: bigint, shared_bytes: bigint>>"""
 
 
@@ -40,8 +41,9 @@ class Csr:
     def from_entries(cls, row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int, columns: int) -> Csr:
         """Entries in any order; those at one place are added up."""
         place = row * columns + column
-        order = np.argsort(place, kind="stable")
-        place, value = place[order], value[order]
+        if np.any(place[1:] < place[:-1]):
+            order = np.argsort(place)
+            place, value = place[order], value[order]
         first = np.flatnonzero(np.diff(place, prepend=-1))
         value = np.add.reduceat(value, first) if len(first) else value
         row, column = np.divmod(place[first], columns)
@@ -75,37 +77,56 @@ class Csr:
 
 @dataclass
 class Alignment:
-    """The tokens of one text by both tokenizers, and where both end at the same byte."""
+    """The tokens of one or more texts, one behind the other, and where both tokenizers end one at the same byte.
+
+    Both cover the same bytes, so texts share no group.
+    """
 
     a: np.ndarray
     b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
+    a_size: np.ndarray
+    b_size: np.ndarray
 
     def __post_init__(self) -> None:
-        self.bounds = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-        self.a_group = np.searchsorted(self.bounds, self.a_ends)
-        self.b_group = np.searchsorted(self.bounds, self.b_ends)
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every pair of ids that shares a group: the ids, how many token pairs do, and the bytes these have in common."""
-        a_ids, a = np.unique(self.a, return_inverse=True)
-        b_ids, b = np.unique(self.b, return_inverse=True)
+        self.a_ends, self.b_ends = np.cumsum(self.a_size), np.cumsum(self.b_size)
+        self.ends_a, self.ends_b = np.zeros((2, int(self.a_size.sum()) + 1), dtype=bool)
+        self.ends_a[self.a_ends] = self.ends_b[self.b_ends] = True
+        # The last token of each group; a token's group is the number of groups that end before it.
+        self.a_last, self.b_last = self.ends_b[self.a_ends], self.ends_a[self.b_ends]
+        self.a_group, self.b_group = _before(self.a_last), _before(self.b_last)
+        self.groups = int(np.count_nonzero(self.a_last))
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of names that shares a group: the names, how many token pairs do, and the bytes these have in common.
+
+        ``a`` and ``b`` name the tokens; those with one name are counted together.
+        """
+        a_names, a = np.unique(a, return_inverse=True)
+        b_names, b = np.unique(b, return_inverse=True)
         # Bytes at which neither tokenizer begins a token have equal columns; they stand as one, which counts them.
-        ends = np.union1d(self.a_ends, self.b_ends)
+        ends = np.flatnonzero(self.ends_a | self.ends_b)
         size = np.diff(ends, prepend=0)
         part = np.arange(len(ends))
-        bytes_of_a = Csr.from_entries(a[np.searchsorted(self.a_ends, ends)], part, np.ones_like(size), len(a_ids), len(ends))
-        b_of_bytes = Csr(np.arange(len(ends) + 1), b[np.searchsorted(self.b_ends, ends)], size, len(b_ids))
+        bytes_of_a = Csr.from_entries(a[_before(self.ends_a[ends])], part, np.ones_like(size), len(a_names), len(ends))
+        b_of_bytes = Csr(np.arange(len(ends) + 1), b[_before(self.ends_b[ends])], size, len(b_names))
         overlap = bytes_of_a @ b_of_bytes
-        groups = len(self.bounds)
-        groups_of_a = Csr.from_entries(a, self.a_group, np.ones_like(a), len(a_ids), groups)
-        b_of_groups = Csr.from_entries(self.b_group, b, np.ones_like(b), groups, len(b_ids))
+        groups_of_a = Csr.from_entries(a, self.a_group, np.ones_like(a), len(a_names), self.groups)
+        b_of_groups = Csr.from_entries(self.b_group, b, np.ones_like(b), self.groups, len(b_names))
         shared = groups_of_a @ b_of_groups
         common = np.zeros(len(shared.column), dtype=np.int64)
-        places = shared.row * len(b_ids) + shared.column
-        common[np.searchsorted(places, overlap.row * len(b_ids) + overlap.column)] = overlap.value
-        return a_ids[shared.row], b_ids[shared.column], shared.value, common
+        places = shared.row * len(b_names) + shared.column
+        common[np.searchsorted(places, overlap.row * len(b_names) + overlap.column)] = overlap.value
+        return a_names[shared.row], b_names[shared.column], shared.value, common
+
+    def in_turn(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens when those of each group are listed together, A before B."""
+        a_until, b_until = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (self.a_last, self.b_last))
+        return np.arange(len(self.a)) + b_until[self.a_group], np.arange(len(self.b)) + a_until[self.b_group + 1]
+
+
+def _before(marks: np.ndarray) -> np.ndarray:
+    """The number of marks before each place."""
+    return np.cumsum(marks) - marks
 
 
 class TokenAligner:
@@ -119,21 +140,33 @@ class TokenAligner:
         self.a_size = np.zeros(max(self.a_bytes) + 1, dtype=np.int64)
         self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
         self.b_size = np.array([len(t) for t in self.b_bytes], dtype=np.int64)
+        # Every id with what follows it in the text form of the groups.
+        self.a_shown = [f"{i}{mark}" for i in range(len(self.a_size)) for mark in ",|"]
+        self.shown = self.a_shown + [f"{i}{mark}" for i in range(len(self.b_size)) for mark in ",;"]
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str | None) -> Alignment:
-        """No tokens if the text is null or empty, or if a tokenizer changes its bytes."""
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both; none if the text is null or empty, or if a tokenizer changes its bytes."""
         if text:
             shown = " " + text
-            a, b = self.a.encode(shown), self.b.encode(text)
+            a, b = self.a.encode_array(shown), self.b.encode(text)
             given = shown.encode()
-            if b"".join(map(self.b_bytes.__getitem__, b)) == given == b"".join(map(self.a_bytes.__getitem__, a)):
-                a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
-                return Alignment(a, b, np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]))
-        return Alignment(NONE, NONE, NONE, NONE)
+            if b"".join(map(self.b_bytes.__getitem__, b)) == given == b"".join(map(self.a_bytes.__getitem__, a.tolist())):
+                return a.astype(np.int64), np.array(b, dtype=np.int64)
+        return NONE, NONE
+
+    def groups_as_text(self, aligned: Alignment, tokens: np.ndarray) -> list[str]:
+        """The groups of each text in one string, from the number of ``tokens`` of both kinds in each."""
+        listed = np.empty(len(aligned.a) + len(aligned.b), dtype=np.int64)
+        a, b = aligned.in_turn()
+        listed[a] = 2 * aligned.a + aligned.a_last
+        listed[b] = 2 * aligned.b + aligned.b_last + len(self.a_shown)
+        parts = list(map(self.shown.__getitem__, listed.tolist()))
+        ends = np.cumsum(tokens).tolist()
+        return ["".join(parts[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -141,26 +174,19 @@ def token_aligner(byte_file: str, piece_file: str) -> TokenAligner:
     return TokenAligner(byte_file, piece_file)
 
 
-def _lists(sizes: list[int], fields: dict[str, pa.Array]) -> pa.Array:
-    """A column of lists of structs, from the sizes of the lists and the fields of all their structs."""
-    structs = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), structs)
-
-
-def _grouped(found: list[Alignment], tokens: str) -> pa.Array:
-    """The ids of each group as a list, over all texts."""
-    ids = np.concatenate([getattr(x, tokens) for x in found]).astype(np.int32)
-    sizes = [np.bincount(getattr(x, f"{tokens}_group"), minlength=len(x.bounds)) for x in found]
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), pa.int32()), pa.array(ids))
+def _lists(sizes: np.ndarray, held: pa.Array) -> pa.Array:
+    """A column of lists, from their sizes and what all of them hold."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), held)
 
 
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text", groups_as_text: bool = False) -> DataFrame:
     """Align the tokens (A) of a byte-level BPE file with those (B) of a sentencepiece model in every text.
 
-    Returns one row per input row: ``id_col``; ``n_a`` and ``n_b``, its tokens; ``groups``, the ids of both in
+    Returns one row per input row: ``id_col``; ``n_a`` and ``n_b``, its tokens; ``n_groups`` and ``groups``, the ids of both in
     the shortest stretches at whose ends both have a token end; and ``links``, every pair of ids with a token in one
     group: ``a``, ``b``, ``pairs`` (such pairs of tokens) and ``shared_bytes`` (bytes covered by both tokens).
     Both encode the text with one space before it; strings of special tokens are plain text.
+    With ``groups_as_text`` the groups are one string such as ``5,7|3;9|4,4``, empty without tokens.
 
     Null and empty texts, and those whose bytes a tokenizer changes, have no tokens, groups or links.  Repeated rows
     are aligned each; other columns are not read; an empty table gives an empty result.
@@ -170,26 +196,37 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = token_aligner(byte_file, piece_file)
 
-        def batch(ids: pa.Array, found: list[Alignment]) -> pa.RecordBatch:
-            links = [x.links() for x in found]
-            groups = _lists([len(x.bounds) for x in found], {"a": _grouped(found, "a"), "b": _grouped(found, "b")})
-            kinds = {"a": pa.int32(), "b": pa.int32(), "pairs": pa.int64(), "shared_bytes": pa.int64()}
-            fields = {n: pa.array(np.concatenate([x[i] for x in links]), t) for i, (n, t) in enumerate(kinds.items())}
-            counts = [pa.array([len(getattr(x, n)) for x in found], pa.int64()) for n in "ab"]
-            columns = [ids, *counts, groups, _lists([len(x[0]) for x in links], fields)]
-            return pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "groups", "links"])
+        def batch(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            n_a, n_b = (np.array([len(x[side]) for x in found]) for side in (0, 1))
+            a, b = (np.concatenate([x[side] for x in found]) for side in (0, 1))
+            aligned = Alignment(a, b, aligner.a_size[a], aligner.b_size[b])
+            texts, many_a, many_b = np.arange(len(found)), len(aligner.a_size), len(aligner.b_size)
+            text_of_a = np.repeat(texts, n_a)
+            # Equal ids of different texts have different names, so that each text has its own links.
+            a_names, b_names, pairs, common = aligned.links(text_of_a * many_a + a, np.repeat(texts, n_b) * many_b + b)
+            if groups_as_text:
+                groups = pa.array(aligner.groups_as_text(aligned, n_a + n_b), pa.string())
+            else:
+                sides = [(a, aligned.a_group), (b, aligned.b_group)]
+                lists = [_lists(np.bincount(group, minlength=aligned.groups), pa.array(held, pa.int32())) for held, group in sides]
+                groups = _lists(np.bincount(text_of_a[aligned.a_last], minlength=len(found)), pa.StructArray.from_arrays(lists, names=["a", "b"]))
+            held = [pa.array(a_names % many_a, pa.int32()), pa.array(b_names % many_b, pa.int32()), pa.array(pairs), pa.array(common)]
+            links = pa.StructArray.from_arrays(held, names=["a", "b", "pairs", "shared_bytes"])
+            n_groups = pa.array(np.bincount(text_of_a[aligned.a_last], minlength=len(found)), pa.int64())
+            columns = [ids, pa.array(n_a), pa.array(n_b), n_groups, groups, _lists(np.bincount(a_names // many_a, minlength=len(found)), links)]
+            return pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
         for read in batches:
             found, first, tokens = [], 0, 0
             for i, text in enumerate(read.column(1)):
-                found.append(aligner.align(text.as_py()))
-                tokens += len(found[-1].a) + len(found[-1].b)
+                found.append(aligner.encode(text.as_py()))
+                tokens += len(found[-1][0]) + len(found[-1][1])
                 if tokens >= TOKENS_AT_ONCE or i == read.num_rows - 1:
                     yield batch(read.column(0).slice(first, len(found)), found)
                     found, first, tokens = [], i + 1, 0
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(align, f"id {id_type}, {ALIGNED}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(align, f"id {id_type}, {ALIGNED.format(groups=TEXT if groups_as_text else GROUPS)}").withColumnRenamed("id", id_col)
 
 
 def count_links(links: DataFrame) -> DataFrame:

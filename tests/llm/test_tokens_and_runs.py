@@ -117,10 +117,13 @@ def test_token_links_equal_comparing_all_tokens(spark, monkeypatch):
     docs = table(spark, texts)
     found = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
     rows = {r["doc_id"]: r for r in found.collect()}
+    shown = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"), groups_as_text=True)
+    as_text = {r["doc_id"]: r["groups"] for r in shown.collect()}
     per_doc, docs_with = {}, Counter()
     for i, text in enumerate(texts):
         groups, pairs, common = linked_by_counting(text)
         assert [(g["a"], g["b"]) for g in rows[i]["groups"]] == groups
+        assert as_text[i] == ";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups) and rows[i]["n_groups"] == len(groups)
         assert {(x["a"], x["b"]): (x["pairs"], x["shared_bytes"]) for x in rows[i]["links"]} == {k: (n, common[k]) for k, n in pairs.items()}
         assert (rows[i]["n_a"], rows[i]["n_b"]) == (sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups))
         per_doc[i] = pairs
