@@ -17,8 +17,8 @@ from roadlens.llm.storage import stored
 
 #: Terms of a matrix product that are held before they are added up.
 TERMS_AT_ONCE = 1 << 21
-#: Tokens that are aligned at once, of as many texts as hold them.
-TOKENS_AT_ONCE = 1 << 18
+#: Characters that are aligned at once, of as many texts as hold them.
+TEXT_AT_ONCE = 1 << 18
 #: Links found in most documents are looked up in a table that every executor holds; it has fewer rows than this.
 COMMON_LINKS = 200_000
 NONE = np.empty(0, dtype=np.int64)
@@ -129,17 +129,30 @@ def _before(marks: np.ndarray) -> np.ndarray:
     return np.cumsum(marks) - marks
 
 
+class TokenBytes:
+    """The bytes of all tokens of a vocabulary, one behind the other."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.size = np.array([len(t) for t in tokens], dtype=np.int64)
+        self._start = np.cumsum(self.size) - self.size
+        self._bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        size = self.size[ids]
+        ends = np.cumsum(size)
+        return self._bytes[np.repeat(self._start[ids] - (ends - size), size) + np.arange(size.sum())]
+
+
 class TokenAligner:
     """Encodes a text, with one leading space, by a byte-level BPE and by a sentencepiece model."""
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         self.a = byte_encoder(byte_file, special=False)
         self.b = SentencePieceProcessor(model_file=piece_file)
-        self.a_bytes = {i: token for token, i in self.a.ranks.items()}
-        self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
-        self.a_size = np.zeros(max(self.a_bytes) + 1, dtype=np.int64)
-        self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
-        self.b_size = np.array([len(t) for t in self.b_bytes], dtype=np.int64)
+        a_bytes = {i: token for token, i in self.a.ranks.items()}
+        self.a_bytes = TokenBytes([a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)])
+        self.b_bytes = TokenBytes([self._piece(i) for i in range(self.b.get_piece_size())])
+        self.a_size, self.b_size = self.a_bytes.size, self.b_bytes.size
         # Every id with what follows it in the text form of the groups.
         self.a_shown = [f"{i}{mark}" for i in range(len(self.a_size)) for mark in ",|"]
         self.shown = self.a_shown + [f"{i}{mark}" for i in range(len(self.b_size)) for mark in ",;"]
@@ -148,15 +161,18 @@ class TokenAligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both; none if the text is null or empty, or if a tokenizer changes its bytes."""
-        if text:
-            shown = " " + text
-            a, b = self.a.encode_array(shown), self.b.encode(text)
-            given = shown.encode()
-            if b"".join(map(self.b_bytes.__getitem__, b)) == given == b"".join(map(self.a_bytes.__getitem__, a.tolist())):
-                return a.astype(np.int64), np.array(b, dtype=np.int64)
-        return NONE, NONE
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both for each text; none if it is null or empty, or if a tokenizer changes its bytes.
+
+        One tokenizer reads all texts before the other does, so that each keeps its tables in the processor's cache.
+        """
+        of_a = [self.a.encode_array(" " + text).astype(np.int64) if text else NONE for text in texts]
+        of_b = [np.array(self.b.encode(text), dtype=np.int64) if text else NONE for text in texts]
+        return [(a, b) if text and self._keep_bytes(text, a, b) else (NONE, NONE) for text, a, b in zip(texts, of_a, of_b)]
+
+    def _keep_bytes(self, text: str, a: np.ndarray, b: np.ndarray) -> bool:
+        given = np.frombuffer(f" {text}".encode(), dtype=np.uint8)
+        return np.array_equal(self.b_bytes.joined(b), given) and np.array_equal(self.a_bytes.joined(a), given)
 
     def groups_as_text(self, aligned: Alignment, tokens: np.ndarray) -> list[str]:
         """The groups of each text in one string, from the number of ``tokens`` of both kinds in each."""
@@ -217,13 +233,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
             return pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
         for read in batches:
-            found, first, tokens = [], 0, 0
+            texts, first, size = [], 0, 0
             for i, text in enumerate(read.column(1)):
-                found.append(aligner.encode(text.as_py()))
-                tokens += len(found[-1][0]) + len(found[-1][1])
-                if tokens >= TOKENS_AT_ONCE or i == read.num_rows - 1:
-                    yield batch(read.column(0).slice(first, len(found)), found)
-                    found, first, tokens = [], i + 1, 0
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size >= TEXT_AT_ONCE or i == read.num_rows - 1:
+                    yield batch(read.column(0).slice(first, len(texts)), aligner.encode(texts))
+                    texts, first, size = [], i + 1, 0
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(align, f"id {id_type}, {ALIGNED.format(groups=TEXT if groups_as_text else GROUPS)}").withColumnRenamed("id", id_col)
