@@ -169,3 +169,11 @@ def test_empty_report_still_has_one_file_with_a_header(spark, scratch):
     folder = os.path.join(out, "analytics_code_5")
     assert data_files(folder) and len(data_files(folder)) == 1
     assert open(os.path.join(folder, data_files(folder)[0])).read().splitlines() == ["a,b"]
+
+
+def test_text_with_line_breaks_is_written_in_small_files(spark, scratch):
+    rows = units(spark, *[unit(i, 1, VIN="two\nlines") for i in range(25)]).coalesce(1)
+    folder = fresh(scratch, "small-files")
+    write_delimited(rows, folder, rows_per_file=10)
+    assert len([f for f in data_files(folder) if f.endswith(".csv")]) == 3
+    assert read_delimited(spark, folder, UNITS, multi_line=True).exceptAll(rows).count() == 0
