@@ -3,9 +3,9 @@
 Each extract file is read once, bound by position to its table's declared
 schema, and written once.  Rows that break a declared non-null ``CRASH_ID``
 (units and persons) are set aside rather than dropped: every table is
-written partitioned by a ``status`` column, ``status=stored`` holding the
-table and ``status=set_aside`` the rejected rows, so one scan of the source
-feeds both and readers of the table prune the set-aside files away.
+written with a ``status`` column, ``stored`` for the rows of the table and
+``set_aside`` for the rejected ones, so one scan of the source feeds both
+and rows are written as they are read, without sorting them by status.
 
 Each table's folder is replaced as a whole, so running the ingest again
 after an interruption leaves the same tables as one uninterrupted run.
@@ -47,9 +47,7 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
 def store_table(df: DataFrame, table_dir: str, table: str) -> str:
     """Write one table, replacing its folder; returns the folder."""
     path = stored_table_path(table_dir, table)
-    # Static: a session's dynamic mode would keep set-aside rows of an earlier run.
-    writer = classify_rows(df, table).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(STATUS).parquet(path)
+    classify_rows(df, table).write.mode("overwrite").parquet(path)
     return path
 
 

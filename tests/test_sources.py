@@ -177,3 +177,11 @@ def test_text_with_line_breaks_is_written_in_small_files(spark, scratch):
     write_delimited(rows, folder, rows_per_file=10)
     assert len([f for f in data_files(folder) if f.endswith(".csv")]) == 3
     assert read_delimited(spark, folder, UNITS, multi_line=True).exceptAll(rows).count() == 0
+
+
+def test_ingest_does_not_sort_rows_by_status(spark, scratch):
+    folder, tables = fresh(scratch, "csv"), fresh(scratch, "tables")
+    write_delimited(units(spark, unit(1, 1), unit(None, 1)), folder, compression="gzip")
+    ingest_csv_extract(spark, {"crash_units": folder}, tables, multi_line=True)
+    assert all(f.endswith(".parquet") for f in data_files(f"{tables}/crash_units"))
+    assert read_stored_table(spark, tables, "crash_units").count() == 1
