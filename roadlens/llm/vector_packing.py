@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from array import array
@@ -16,14 +17,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from roadlens.llm.byte_tokens import byte_encoder
+
 #: Runs of anything but white space as Unicode defines it; the tokenizer drops white space and joins no tokens over it.
 CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Controls at which Python splits, though they are no white space.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-#: A word before punctuation, between which the tokenizer always splits.
-WORD_THEN_MARK = re.compile(r"([A-Za-z]++)([.,;:!?)].*)", re.DOTALL)
+#: A word of letters whose lower case is one letter each and which Unicode normalization leaves alone.
+WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Such a word before an ASCII mark, between which the tokenizer always splits.
+WORD_THEN_MARK = re.compile(rf"({WORD.pattern}+)([!-/:-@\[-^`{{-~].*)", re.DOTALL)
+#: Stands for the end of a word; no word holds this character.
+WORD_END = "\0"
 #: Chunks whose ids are remembered, and the longest that is; together they bound the memory.
 REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 32
 #: Examples, and their tokens, among which the next one for a sequence is chosen.
@@ -32,17 +40,41 @@ WINDOW_EXAMPLES, WINDOW_TOKENS = 256, 1 << 22
 PIECES_AT_ONCE = 4096
 
 
+def word_encoding(tokenizer_file: str) -> Encoding | None:
+    """Merges the bytes of one lower-case word, closed by ``WORD_END``, several times faster than the tokenizers library.
+
+    None unless the file is a byte-level BPE of lower-case words whose tokens are numbered in the order of the merges.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        held = json.load(file)
+    model, steps = held["model"], json.dumps([held["normalizer"], held["pre_tokenizer"]])
+    if model.get("end_of_word_suffix") != "</w>" or '"Lowercase"' not in steps or '"ByteLevel"' not in steps:
+        return None
+    end = WORD_END.encode()
+    tokens = byte_encoder(tokenizer_file).ranks.items()
+    ranks = {t[:-4] + end if t.endswith(b"</w>") else t: i for t, i in tokens}
+    merged = [model["vocab"]["".join(m).replace(" ", "")] for m in model["merges"]]
+    # Closing the last byte of a word must come before all merges.
+    order = [max(ranks.get(bytes([b]) + end, len(ranks)) for b in range(256)), *merged]
+    if order != sorted(order):
+        return None
+    return Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkEncoder(dict):
     """Ids of a text by a tokenizers file that drops white space, encoding every frequent chunk only once."""
 
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.words = word_encoding(tokenizer_file)
 
     def __missing__(self, chunk: str) -> bytes:
         parts = WORD_THEN_MARK.fullmatch(chunk)
         if parts:
             ids = self[parts[1]] + self[parts[2]]
+        elif self.words and len(chunk) <= LONGEST_REMEMBERED and WORD.fullmatch(chunk):
+            ids = array("I", self.words.encode_ordinary(chunk.lower() + WORD_END)).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         if len(chunk) <= LONGEST_REMEMBERED:

@@ -17,7 +17,7 @@ from roadlens.llm.byte_tokens import LONG_BLANKS, byte_encoder
 from roadlens.llm.periodic_runs import find_runs, lyndon_array, text_runs
 from roadlens.llm.queries import tokenizer_file
 from roadlens.llm.token_alignment import align_tokens, rate_links, token_aligner
-from roadlens.llm.vector_packing import Limits, pack_examples
+from roadlens.llm.vector_packing import ChunkEncoder, Limits, pack_examples
 from tests.llm.test_documents import ODD, made_up_text, table
 
 
@@ -198,3 +198,12 @@ def test_repeated_rows_and_ids_are_each_packed(spark):
     docs = table(spark, ["one two three"] * 50).withColumn("doc_id", F.lit(None).cast("long"))
     rows = pack_examples(docs, tokenizer_file("word_bpe_49k.json")).collect()
     assert sum(r["length"] for r in rows) == 200 and {r["doc_id"] for r in rows} == {None}
+
+
+def test_plain_words_are_merged_without_the_tokenizers_library():
+    """The words are made up."""
+    file, rng = tokenizer_file("word_bpe_49k.json"), random.Random(8)
+    known, encoder = Tokenizer.from_file(file), ChunkEncoder(file)
+    texts = [" ".join("".join(rng.choices("etaoinsrhlduETAßéÉÿÀ", k=rng.randint(1, 32))) for _ in range(50)) for _ in range(100)]
+    encoder.tokenizer = None
+    assert all(list(memoryview(encoder.encode(t)).cast("I")) == known.encode(t, add_special_tokens=False).ids for t in texts)
