@@ -12,6 +12,7 @@ from roadlens.plans import cleaning
 from roadlens.plans.casualties import casualties_by_state_and_make, linked_crash_groups
 from roadlens.plans.fatality_risk import read_strengths, score_fatality_risk, train_fatality_risk
 from roadlens.session import fresh_path
+from roadlens.sources import parted
 from roadlens.sources.extract import load_extract
 from roadlens.sources.parted import PartedTable, load_corrections
 from roadlens.sources.schemas import TABLE_SCHEMAS, UNITS
@@ -36,6 +37,18 @@ def test_corrections_replace_whole_crashes(spark):
     assert rows_of(table.read()) == expected
 
 
+def test_corrections_by_two_keys_are_the_same_in_parts_too_large_for_a_task(spark, monkeypatch):
+    for most in (parted.NEW_ROWS_A_TASK, 0):
+        monkeypatch.setattr(parted, "NEW_ROWS_A_TASK", most)
+        table = PartedTable(spark, fresh_path(spark, "units"), UNITS, ["CRASH_ID", "UNIT_NBR"], parts=2)
+        first = units(spark, *[unit(i, n) for i in (1, 2, None) for n in (1, 1, 2, None)])
+        later = units(spark, unit(1, None, VIN="x"), unit(None, 1, VIN="x"), unit(None, None, VIN="x"), unit(2, 1, VIN="x"), unit(2, 1, VIN="x"))
+        load_corrections(table, first)
+        load_corrections(table, later)
+        left = units(spark, unit(1, 1), unit(1, 1), unit(1, 2), unit(2, 2), unit(2, None), unit(None, 2))
+        assert rows_of(table.read()) == rows_of(left.unionByName(later))
+
+
 def test_corrections_leave_other_parts_and_survive_a_stop(spark):
     table = PartedTable(spark, fresh_path(spark, "units"), UNITS, ["CRASH_ID"], parts=8)
     load_corrections(table, units(spark, *[unit(i, 1) for i in range(40)]))
